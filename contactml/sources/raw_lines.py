@@ -83,7 +83,7 @@ def classify_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         F.when(text == "", "blank")
         .when(F.col("status").isNull() | (F.col("status") != "ok"), "header")
         .when(F.size(fields) != F.col("n_names") + 1, "field_count")
-        .when(~text.rlike(numeric_prefix_pattern(F.col("n_names"))), "bad_number")
+        .when(~F.regexp_like(text, numeric_prefix_pattern(F.col("n_names"))), "bad_number")
         .when(~last.isin(*LABELS), "bad_class")
         .otherwise("valid")
     )
