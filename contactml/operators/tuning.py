@@ -31,6 +31,9 @@ LOGISTIC_GRID = [{"reg_param": r, "max_iter": m} for r in (0.1, 0.01, 0.001) for
 NETWORK_GRID = [{"block_size": b} for b in (32, 64, 128)]
 GRIDS = {"forest": FOREST_GRID, "logistic": LOGISTIC_GRID, "network": NETWORK_GRID}
 
+# Searches over at most this many fit rows fit several candidates concurrently.
+CONCURRENT_FIT_ROWS = 5_000_000
+
 
 def param_text(value) -> str:
     """A setting as text, numbers in plain decimal (``0.01``, ``20``)."""
@@ -86,13 +89,17 @@ def hold_out_search(
     family: str,
     grid: Sequence[dict] | None = None,
     metric: str = "roc_auc",
-    parallelism: int = 1,
+    parallelism: int | None = None,
 ) -> SearchResult:
     """Fit every candidate of ``grid`` on ``fit_rows`` and measure it on ``valid_rows``.
 
     ``metric`` is ``roc_auc`` (probability of class 1) or ``hard_auc``
     (balanced accuracy of the 0/1 prediction). ``parallelism`` candidates
-    are fit at once; keep it at 1 when one fit already fills the cluster.
+    are fit at once. By default small searches (up to
+    ``CONCURRENT_FIT_ROWS`` fit rows) fit four candidates at a time, since one
+    small fit leaves most executors idle; larger searches fit one candidate at
+    a time so that each fit has the whole cluster and its cached data fits in
+    memory.
     """
     grid = [dict(g) for g in (grid if grid is not None else GRIDS[family])]
     fit_lab = with_label(fit_rows, label)
@@ -105,6 +112,8 @@ def hold_out_search(
     )
     try:
         n_fit, n_valid = fit_p.count(), valid_p.count()
+        if parallelism is None:
+            parallelism = 4 if n_fit <= CONCURRENT_FIT_ROWS else 1
         base = estimator_for(family, len(names))
         maps = [{base.getParam(PARAM_NAMES[k]): v for k, v in g.items()} for g in grid]
         models: list = [None] * len(grid)
