@@ -56,6 +56,19 @@ def _score_cuts(df: DataFrame, score: str, n_buckets: int) -> list[float]:
     return [-math.inf, *inner, math.inf]
 
 
+def score_counts(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
+    """``(by…, score, p, n)``: positives and negatives per group and distinct score.
+
+    Partial counts are combined map-side, so a score shared by very many rows
+    costs one row per task before the shuffle.
+    """
+    used = used_scores(df, score, label)
+    y = col(label)
+    return used.groupBy(*[col(b).alias(b) for b in by], col(score).cast("double").alias("score")).agg(
+        F.count_if(y == 1).alias("p"), F.count_if(y == 0).alias("n")
+    )
+
+
 def score_steps(
     df: DataFrame,
     score: str = "score",
@@ -70,15 +83,26 @@ def score_steps(
     (positives, negatives and distinct scores strictly below it in its
     group), and the group totals ``tot_pos``, ``tot_neg`` and ``tot_distinct``.
     """
-    by = list(by)
     used = used_scores(df, score, label)
-    s = col(score).cast("double")
-    y = col(label)
-    distinct = used.groupBy(*[col(b).alias(b) for b in by], s.alias("score")).agg(
-        F.count_if(y == 1).alias("p"), F.count_if(y == 0).alias("n")
-    )
-    cuts = _score_cuts(used.select(s.alias("score")), "score", n_buckets)
-    bucketed = Bucketizer(splits=cuts, inputCol="score", outputCol="bucket").transform(distinct)
+    cuts = _score_cuts(used.select(col(score).cast("double").alias("score")), "score", n_buckets)
+    return steps_from_counts(score_counts(used, score, label, by), by, cuts=cuts)
+
+
+def steps_from_counts(
+    counts: DataFrame,
+    by: Sequence[str] = (),
+    n_buckets: int = DEFAULT_BUCKETS,
+    cuts: list[float] | None = None,
+) -> DataFrame:
+    """:func:`score_steps` from counts ``(by…, score, p, n)`` with one row per group and score.
+
+    ``cuts`` are bucket boundaries; by default they are taken from
+    approximate quantiles of the distinct scores in ``counts``.
+    """
+    by = list(by)
+    if cuts is None:
+        cuts = _score_cuts(counts.select("score"), "score", n_buckets)
+    bucketed = Bucketizer(splits=cuts, inputCol="score", outputCol="bucket").transform(counts)
 
     totals = bucketed.groupBy(*by, "bucket").agg(
         F.sum("p").alias("bp"), F.sum("n").alias("bn"), F.count("*").alias("bd")
@@ -167,6 +191,12 @@ def roc_auc(
     steps = score_steps(df, score, label, by, n_buckets)
     if num_bins > 0:
         return _binned_area(steps, by, num_bins, "roc")
+    return roc_auc_from_steps(steps, by)
+
+
+def roc_auc_from_steps(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """ROC AUC per group from :func:`score_steps` or :func:`steps_from_counts` rows."""
+    by = list(by)
     out = steps.groupBy(*by).agg(
         F.max("tot_pos").alias("n_pos"),
         F.max("tot_neg").alias("n_neg"),
