@@ -53,7 +53,8 @@ def _score_cuts(df: DataFrame, score: str, n_buckets: int) -> list[float]:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         qs = df.approxQuantile(score, probs, 1.0 / (4 * n_buckets))
         inner = sorted({float(q) for q in qs if q is not None and math.isfinite(q)})
-    return [-math.inf, *inner, math.inf]
+    # Bucketizer needs at least one inner cut; any value keeps the order.
+    return [-math.inf, *(inner or [0.0]), math.inf]
 
 
 def score_counts(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
