@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from contactml.operators.classifiers import LABEL, PARAM_NAMES, estimator_for, score, with_label
 from contactml.operators.features import SCALED, fit_scaler
 from contactml.operators.metrics import hard_auc, roc_auc
+from contactml.session import spread
 
 # Default grids: the settings each family is tuned over, in grid order.
 FOREST_GRID = [{"num_trees": t, "impurity": i} for t in (10, 15, 20) for i in ("entropy", "gini")]
@@ -102,11 +103,11 @@ def hold_out_search(
     memory.
     """
     grid = [dict(g) for g in (grid if grid is not None else GRIDS[family])]
-    fit_lab = with_label(fit_rows, label)
+    fit_lab = spread(with_label(fit_rows, label))
     scaler = fit_scaler(fit_lab, names)
     fit_p = scaler.transform(fit_lab).select(SCALED, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     valid_p = (
-        scaler.transform(with_label(valid_rows, label))
+        scaler.transform(spread(with_label(valid_rows, label)))
         .select(SCALED, LABEL)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

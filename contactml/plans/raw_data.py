@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactml.plans.contacts import FEATURES, HEADER_FEATURES, LABEL
-from contactml.session import new_work_dir
+from contactml.session import new_work_dir, spread
 from contactml.sources import headers, raw_lines
 from contactml.sources.tables import load_table
 
@@ -17,7 +17,7 @@ MAIN_WIDTH = 31
 
 
 def _tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, base_dir, "header_lines"), load_table(spark, base_dir, "pair_lines")
+    return load_table(spark, base_dir, "header_lines"), spread(load_table(spark, base_dir, "pair_lines"))
 
 
 def classified_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +87,7 @@ def class_counts_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _main_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_table(spark, base_dir, "pair_lines").where(F.col("dataset") == MAIN_DATASET)
+    return spread(load_table(spark, base_dir, "pair_lines").where(F.col("dataset") == MAIN_DATASET))
 
 
 def raw_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,3 +40,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give heavy per-row work at least ``min_partitions`` tasks.
+
+    A scan yields one task per Parquet row group or file split; a table
+    stored as a few large row groups would otherwise parse, validate or train
+    on a handful of cores. Only such inputs are repartitioned (round-robin,
+    deterministic on retry); inputs that already have enough partitions, as
+    any large table does, are returned unchanged, so no extra shuffle is
+    added at scale. The default target is the cluster's default parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
