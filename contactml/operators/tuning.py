@@ -82,6 +82,71 @@ def _pick_best(values: Sequence) -> int:
     return best
 
 
+@dataclass
+class Prepared:
+    """Fit and validation rows scaled by ranges fitted on the fit rows, cached for several searches."""
+
+    fit: DataFrame
+    valid: DataFrame
+    n_inputs: int
+    n_fit: int
+    n_valid: int
+
+    def release(self) -> None:
+        self.fit.unpersist()
+        self.valid.unpersist()
+
+
+def prepare(fit_rows: DataFrame, valid_rows: DataFrame, names: Sequence[str], label: str) -> Prepared:
+    """Fit the scaler on ``fit_rows`` once; cache both sets as ``(scaled vector, label)``."""
+    fit_lab = spread(with_label(fit_rows, label))
+    scaler = fit_scaler(fit_lab, names)
+    fit_p = scaler.transform(fit_lab).select(SCALED, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    valid_p = (
+        scaler.transform(spread(with_label(valid_rows, label)))
+        .select(SCALED, LABEL)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    return Prepared(fit_p, valid_p, len(names), fit_p.count(), valid_p.count())
+
+
+def search_prepared(
+    prepared: Prepared,
+    family: str,
+    grid: Sequence[dict] | None = None,
+    metric: str = "roc_auc",
+    parallelism: int | None = None,
+) -> SearchResult:
+    """Fit every candidate on the prepared fit rows and measure all of them in one grouped pass."""
+    grid = [dict(g) for g in (grid if grid is not None else GRIDS[family])]
+    if parallelism is None:
+        parallelism = 4 if prepared.n_fit <= CONCURRENT_FIT_ROWS else 1
+    base = estimator_for(family, prepared.n_inputs)
+    maps = [{base.getParam(PARAM_NAMES[k]): v for k, v in g.items()} for g in grid]
+    models: list = [None] * len(grid)
+    fits = base.fitMultiple(prepared.fit, maps)
+    if parallelism > 1:
+        with ThreadPool(min(parallelism, len(grid))) as pool:
+            for index, model in pool.imap_unordered(lambda it: next(it), [fits] * len(grid)):
+                models[index] = model
+    else:
+        for index, model in fits:
+            models[index] = model
+    scored = None
+    for i, model in enumerate(models):
+        part = score(model, prepared.valid, keep=[LABEL]).withColumn("candidate", F.lit(i))
+        scored = part if scored is None else scored.unionByName(part)
+    if metric == "roc_auc":
+        measured = roc_auc(scored, "score", LABEL, by=["candidate"])
+    elif metric == "hard_auc":
+        measured = hard_auc(scored, "prediction", LABEL, by=["candidate"])
+    else:
+        raise ValueError(f"unknown metric {metric!r}")
+    found = {r["candidate"]: r["auc"] for r in measured.select("candidate", "auc").collect()}
+    values = [found.get(i) for i in range(len(grid))]
+    return SearchResult(family, grid, metric, values, prepared.n_fit, prepared.n_valid, _pick_best(values))
+
+
 def hold_out_search(
     fit_rows: DataFrame,
     valid_rows: DataFrame,
@@ -102,43 +167,8 @@ def hold_out_search(
     a time so that each fit has the whole cluster and its cached data fits in
     memory.
     """
-    grid = [dict(g) for g in (grid if grid is not None else GRIDS[family])]
-    fit_lab = spread(with_label(fit_rows, label))
-    scaler = fit_scaler(fit_lab, names)
-    fit_p = scaler.transform(fit_lab).select(SCALED, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
-    valid_p = (
-        scaler.transform(spread(with_label(valid_rows, label)))
-        .select(SCALED, LABEL)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    prepared = prepare(fit_rows, valid_rows, names, label)
     try:
-        n_fit, n_valid = fit_p.count(), valid_p.count()
-        if parallelism is None:
-            parallelism = 4 if n_fit <= CONCURRENT_FIT_ROWS else 1
-        base = estimator_for(family, len(names))
-        maps = [{base.getParam(PARAM_NAMES[k]): v for k, v in g.items()} for g in grid]
-        models: list = [None] * len(grid)
-        fits = base.fitMultiple(fit_p, maps)
-        if parallelism > 1:
-            with ThreadPool(min(parallelism, len(grid))) as pool:
-                for index, model in pool.imap_unordered(lambda it: next(it), [fits] * len(grid)):
-                    models[index] = model
-        else:
-            for index, model in fits:
-                models[index] = model
-        scored = None
-        for i, model in enumerate(models):
-            part = score(model, valid_p, keep=[LABEL]).withColumn("candidate", F.lit(i))
-            scored = part if scored is None else scored.unionByName(part)
-        if metric == "roc_auc":
-            measured = roc_auc(scored, "score", LABEL, by=["candidate"])
-        elif metric == "hard_auc":
-            measured = hard_auc(scored, "prediction", LABEL, by=["candidate"])
-        else:
-            raise ValueError(f"unknown metric {metric!r}")
-        found = {r["candidate"]: r["auc"] for r in measured.select("candidate", "auc").collect()}
+        return search_prepared(prepared, family, grid, metric, parallelism)
     finally:
-        fit_p.unpersist()
-        valid_p.unpersist()
-    values = [found.get(i) for i in range(len(grid))]
-    return SearchResult(family, grid, metric, values, n_fit, n_valid, _pick_best(values))
+        prepared.release()

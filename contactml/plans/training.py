@@ -24,8 +24,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactml.operators import classifiers, metrics, sampling
-from contactml.operators.features import usable_rows
+from contactml.operators import classifiers, experiments, sampling
+from contactml.operators.experiments import Experiment, measure_scores
 from contactml.operators.tuning import GRIDS, SearchResult, hold_out_search, param_text
 from contactml.plans.contacts import FEATURES, HEADER_FEATURES, KEY, LABEL, SEED, train_rows, usable
 from contactml.plans.raw_data import MAIN_DATASET, classified_lines
@@ -104,17 +104,6 @@ def test_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed_rows(spark, base_dir).where(F.col("role") == "test").drop("role")
 
 
-def _measure(scored: DataFrame) -> tuple:
-    """``(n_rows, roc_auc, hard_auc)`` of a scored frame, with one cached pass."""
-    scored = _persist(scored.select(LABEL, "score", "prediction"))
-    try:
-        roc = metrics.roc_auc(scored, "score", LABEL).collect()[0]
-        hard = metrics.hard_auc(scored, "prediction", LABEL).collect()[0]
-    finally:
-        scored.unpersist()
-    return roc["n_pos"] + roc["n_neg"], roc["auc"], hard["auc"]
-
-
 _UNTUNED_SCHEMA = "family string, n_train bigint, n_test bigint, test_auc double"
 
 
@@ -124,7 +113,7 @@ def _untuned_report(spark: SparkSession, base_dir: str, family: str, save: bool
         path = model_path(spark, base_dir, family)
         save_model(fitted.model, path)
         _SAVED_MODELS.add(path)
-    n_test, auc, hard = _measure(classifiers.score(fitted.model, fitted.test, keep=[LABEL]))
+    n_test, auc, hard = measure_scores(classifiers.score(fitted.model, fitted.test, keep=[LABEL]), LABEL)
     return fitted, n_test, auc, hard
 
 
@@ -174,59 +163,27 @@ def model_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 @dataclass
-class Experiment:
-    """A tuned family: the search, the refit model and its test measurement."""
+class ReferenceRun:
+    """A reference-protocol experiment with the counts and preview the training job reports."""
 
-    family: str
-    search: SearchResult
-    model: PipelineModel
-    test_metric: str
-    test_value: float | None
-    n_test: int
-    class_counts: DataFrame | None = None
-    preview: DataFrame | None = None
-    model_path: str | None = None
-
-
-def _refit_and_test(
-    family: str,
-    search: SearchResult,
-    train: DataFrame,
-    test: DataFrame,
-    names: Sequence[str],
-    test_metric: str,
-) -> Experiment:
-    est = classifiers.estimator_for(family, len(names), **search.best_params)
-    model = classifiers.fit(train, names, LABEL, est)
-    scored = classifiers.score(model, test, keep=[LABEL])
-    n_test, roc, hard = _measure(scored)
-    value = roc if test_metric == "roc_auc" else hard
-    return Experiment(family, search, model, test_metric, value, n_test)
+    experiment: Experiment
+    class_counts: DataFrame
+    preview: DataFrame
 
 
 def keyed_search(spark: SparkSession, base_dir: str, family: str, metric: str = "roc_auc") -> SearchResult:
     """Search a family on balanced keyed fit rows, measured on untouched validation rows."""
-    rows = _persist(keyed_rows(spark, base_dir))
+    splits = experiments.keyed_splits(train_rows(spark, base_dir), FEATURES, LABEL, KEY, SEED)
     try:
-        fit_rows = balanced(rows.where(F.col("role") == "fit"))
-        valid_rows = rows.where(F.col("role") == "valid")
-        return hold_out_search(fit_rows, valid_rows, FEATURES, LABEL, family, GRIDS[family], metric)
+        return hold_out_search(splits.fit, splits.valid, FEATURES, LABEL, family, GRIDS[family], metric)
     finally:
-        rows.unpersist()
+        splits.release()
 
 
 def keyed_experiment(spark: SparkSession, base_dir: str, family: str, metric: str = "roc_auc") -> Experiment:
     """Keyed search, then refit on the balanced training rows and measure on all test rows."""
-    rows = _persist(keyed_rows(spark, base_dir))
-    try:
-        fit_rows = balanced(rows.where(F.col("role") == "fit"))
-        valid_rows = rows.where(F.col("role") == "valid")
-        search = hold_out_search(fit_rows, valid_rows, FEATURES, LABEL, family, GRIDS[family], metric)
-        train = balanced(rows.where(F.col("role") != "test"))
-        test = rows.where(F.col("role") == "test")
-        return _refit_and_test(family, search, train, test, FEATURES, metric)
-    finally:
-        rows.unpersist()
+    rows = train_rows(spark, base_dir)
+    return experiments.experiment(rows, FEATURES, LABEL, [family], key=KEY, metric=metric, seed=SEED)[0]
 
 
 def reference_experiment(
@@ -234,33 +191,21 @@ def reference_experiment(
     family: str,
     names: Sequence[str] = FEATURES,
     metric: str = "roc_auc",
-) -> Experiment:
+) -> ReferenceRun:
     """The original protocol: balance everything, split 70/30, tune on an 80/20 split, refit, test.
 
-    The returned experiment also carries class counts before and after
-    balancing and 20 scored test rows.
+    Also returns class counts before and after balancing and 20 scored test rows.
     """
     spark = rows.sparkSession
-    usable_part = usable_rows(rows, names, LABEL)
-    bal = _persist(sampling.undersample(usable_part, LABEL, seed=SEED))
+    splits = experiments.reference_splits(rows, names, LABEL, SEED)
     try:
-        counts = (
-            usable_part.select(F.lit("before").alias("stage"), F.col(LABEL).alias("label"))
-            .unionByName(bal.select(F.lit("after").alias("stage"), F.col(LABEL).alias("label")))
-            .groupBy("stage", "label")
-            .count()
-            .collect()
-        )
-        train, test = bal.randomSplit([0.7, 0.3], seed=SEED)
-        fit_rows, valid_rows = train.randomSplit([0.8, 0.2], seed=SEED)
-        search = hold_out_search(fit_rows, valid_rows, names, LABEL, family, GRIDS[family], metric)
-        exp = _refit_and_test(family, search, train, test, names, metric)
-        shown = classifiers.score(exp.model, test, keep=[*names, LABEL]).limit(20).collect()
+        exp = experiments.run_families(splits, names, LABEL, [family], metric)[0]
+        scored = classifiers.score(exp.model, splits.test, keep=[*names, LABEL])
+        shown = scored.limit(20).collect()
     finally:
-        bal.unpersist()
-    exp.class_counts = spark.createDataFrame(counts, "stage string, label int, n bigint")
-    exp.preview = spark.createDataFrame(shown, classifiers.score(exp.model, test, keep=[*names, LABEL]).schema)
-    return exp
+        splits.release()
+    counts = spark.createDataFrame(splits.class_counts, "stage string, label int, n bigint")
+    return ReferenceRun(exp, counts, spark.createDataFrame(shown, scored.schema))
 
 
 def _best_flags(search: SearchResult, test_value) -> list[tuple]:
@@ -279,14 +224,14 @@ def forest_report(spark: SparkSession, exp: Experiment, extra: Sequence = ()) ->
 
 def forest_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reference protocol, six forest candidates; the best is refit, saved and tested."""
-    exp = reference_experiment(train_rows(spark, base_dir), "forest")
-    exp.model_path = save_model(exp.model, model_path(spark, base_dir, "forest_tuned"))
+    exp = reference_experiment(train_rows(spark, base_dir), "forest").experiment
+    save_model(exp.model, model_path(spark, base_dir, "forest_tuned"))
     return forest_report(spark, exp)
 
 
 def logistic_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reference protocol, twelve logistic regression candidates."""
-    exp = reference_experiment(train_rows(spark, base_dir), "logistic")
+    exp = reference_experiment(train_rows(spark, base_dir), "logistic").experiment
     rows = []
     for i, (g, (best, test)) in enumerate(zip(exp.search.grid, _best_flags(exp.search, exp.test_value))):
         rows.append((i, float(g["reg_param"]), g["max_iter"], exp.search.values[i], best, test))
@@ -297,7 +242,7 @@ def logistic_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def network_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reference protocol, three network block sizes, judged by hard AUC of 0/1 predictions."""
-    exp = reference_experiment(train_rows(spark, base_dir), "network", metric="hard_auc")
+    exp = reference_experiment(train_rows(spark, base_dir), "network", metric="hard_auc").experiment
     rows = []
     for i, (g, (best, test)) in enumerate(zip(exp.search.grid, _best_flags(exp.search, exp.test_value))):
         rows.append((i, g["block_size"], exp.search.values[i], best, test))
@@ -309,17 +254,18 @@ def network_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
 def leak_free_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyed protocol, six forest candidates, with validation and test row counts."""
     exp = keyed_experiment(spark, base_dir, "forest")
-    exp.model_path = save_model(exp.model, model_path(spark, base_dir, "forest_leak_free"))
+    save_model(exp.model, model_path(spark, base_dir, "forest_leak_free"))
     return forest_report(spark, exp, extra=(exp.search.n_valid, exp.n_test))
 
 
 def family_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest, logistic and network searches on one keyed split, compared by test ROC AUC."""
+    families = ("forest", "logistic", "network")
+    found = experiments.experiment(train_rows(spark, base_dir), FEATURES, LABEL, families, key=KEY, seed=SEED)
     rows = []
-    for family in ("forest", "logistic", "network"):
-        exp = keyed_experiment(spark, base_dir, family, metric="roc_auc")
+    for exp in found:
         params = {k: param_text(v) for k, v in exp.search.best_params.items()}
-        rows.append((family, params, exp.search.values[exp.search.best], exp.test_value, exp.n_test))
+        rows.append((exp.family, params, exp.search.values[exp.search.best], exp.test_value, exp.n_test))
     return spark.createDataFrame(
         rows, "family string, best_params map<string,string>, valid_auc double, test_auc double, n_test bigint"
     )
@@ -360,7 +306,7 @@ def tuning_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def best_params(spark: SparkSession, base_dir: str) -> DataFrame:
     """The best forest candidate, refit on balanced training rows and tested; the model is saved."""
     exp = keyed_experiment(spark, base_dir, "forest")
-    exp.model_path = save_model(exp.model, model_path(spark, base_dir, "forest_best"))
+    save_model(exp.model, model_path(spark, base_dir, "forest_best"))
     s = exp.search
     params = {k: param_text(v) for k, v in s.best_params.items()}
     return spark.createDataFrame(
@@ -418,7 +364,7 @@ def extract_then_train(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     write_table(extract, f"{work}/extract")
     table = read_table(spark, f"{work}/extract")
-    exp = reference_experiment(table, "forest", names=HEADER_FEATURES)
-    exp.model_path = save_model(exp.model, f"{work}/model")
-    return forest_report(spark, exp)
+    run = reference_experiment(table, "forest", names=HEADER_FEATURES)
+    save_model(run.experiment.model, f"{work}/model")
+    return forest_report(spark, run.experiment)
 
