@@ -166,3 +166,34 @@ def test_positional_types(spark):
     )
     out = {r["position"]: (r["type"], r["n_nonnumeric"]) for r in raw_lines.infer_positional_types(lines, 4).collect()}
     assert out == {0: ("int", 0), 1: ("bigint", 0), 2: ("double", 0), 3: ("string", 2)}
+
+
+def test_file_extract_keeps_named_columns_and_writes_csv(spark, scratch):
+    from contactml.plans.extract_files import extract_files
+
+    _write(os.path.join(scratch, "toy.header"), TOY_HEADER)
+    os.makedirs(os.path.join(scratch, "data"))
+    # Made-up data lines: one sound line per class and two damaged lines.
+    _write(os.path.join(scratch, "data", "part1.data"), TOY_DATA + "x,1,7,0\n1.0,2,3\n")
+    out = extract_files(
+        spark,
+        os.path.join(scratch, "toy.header"),
+        os.path.join(scratch, "data"),
+        ["shift_-2", "width", "class"],
+        out=os.path.join(scratch, "extract"),
+        quarantine_out=os.path.join(scratch, "quarantine"),
+    )
+    assert out.columns == ["shift_-2", "width", "class"]
+    assert sorted(tuple(r) for r in out.collect()) == [(-4.0, 1.5, 0), (0.0, 2.5, 0), (4.0, 3.5, 1)]
+    reasons = sorted(r["reason"] for r in spark.read.parquet(os.path.join(scratch, "quarantine")).collect())
+    assert reasons == ["bad_number", "field_count"]
+
+
+def test_file_extract_fails_without_inputs_line(spark, scratch):
+    from contactml.plans.extract_files import extract_files
+
+    _write(os.path.join(scratch, "bad.header"), "@relation bad\n@INPUTS width\n")
+    os.makedirs(os.path.join(scratch, "data"))
+    _write(os.path.join(scratch, "data", "x.data"), "1.5,0\n")
+    with pytest.raises(ValueError, match="no_inputs"):
+        extract_files(spark, os.path.join(scratch, "bad.header"), os.path.join(scratch, "data"), ["width", "class"])
