@@ -1,6 +1,7 @@
 """Training jobs: untuned fits, hold-out searches, experiments, scoring and model round trips.
 
-Two protocols are offered.
+The protocols themselves live in :mod:`contactml.operators.experiments`;
+these jobs apply them to the six-feature extract. Two protocols are offered.
 
 *Keyed* (leak-free): test rows are split off first by a keyed draw; only
 the rows a model is fit on are balanced (counted within that set);
@@ -325,7 +326,8 @@ def reference_balanced_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = train_rows(spark, base_dir)
     positive = rows.where(F.col(LABEL) == 1)
     negative = rows.where(F.col(LABEL) == 0)
-    n_pos, n_neg = positive.count(), negative.count()
+    sizes = sampling.class_sizes(rows, LABEL, (0, 1))
+    n_pos, n_neg = sizes[1], sizes[0]
     if n_neg == 0:
         raise ValueError("cannot balance: class 0 has no rows")
     kept = negative.sample(withReplacement=False, fraction=n_pos / n_neg, seed=SEED).union(positive)
