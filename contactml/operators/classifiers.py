@@ -120,3 +120,18 @@ def score(model, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     scored = scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
     columns = list(keep) if keep is not None else [c for c in df.columns if c not in ("score", "prediction")]
     return scored.select(*[col(c) for c in columns], "score", "prediction")
+
+
+def fit_forest(df: DataFrame, names: Sequence[str], label: str = "class", **params) -> PipelineModel:
+    """Assemble, scale and fit a random forest (settings as in :func:`forest`)."""
+    return fit(df, names, label, forest(**params))
+
+
+def fit_logistic(df: DataFrame, names: Sequence[str], label: str = "class", **params) -> PipelineModel:
+    """Assemble, scale and fit an L2 logistic regression (settings as in :func:`logistic`)."""
+    return fit(df, names, label, logistic(**params))
+
+
+def fit_network(df: DataFrame, names: Sequence[str], label: str = "class", hidden: Sequence[int] = (5, 4), **params) -> PipelineModel:
+    """Assemble, scale and fit a feed-forward network whose input width is the number of features."""
+    return fit(df, names, label, network(len(names), hidden=hidden, **params))

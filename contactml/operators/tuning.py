@@ -73,6 +73,11 @@ class SearchResult:
         ]
         return spark.createDataFrame(rows, schema)
 
+    def best_row(self, spark: SparkSession) -> DataFrame:
+        """The winning row of :meth:`report`: highest value, lowest candidate number on a tie."""
+        report = self.report(spark)
+        return report.orderBy(F.col("value").desc_nulls_last(), F.col("candidate")).limit(1)
+
 
 def _pick_best(values: Sequence) -> int:
     best, best_value = 0, None

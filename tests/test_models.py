@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from contactml.plans import scoring, training
 
@@ -53,3 +54,23 @@ def test_batch_scores_match_forest_auc(spark, base):
     scored = training.batch_score(spark, base)
     auc = metrics.roc_auc(scored, "score", "class").collect()[0]["auc"]
     assert auc >= 0.74
+
+
+def test_best_row_is_highest_value_earliest_on_tie(spark):
+    from contactml.operators.tuning import SearchResult
+
+    s = SearchResult("forest", [{"num_trees": 10}, {"num_trees": 15}, {"num_trees": 20}], "roc_auc", [0.7, 0.8, 0.8], 10, 5, 1)
+    row = s.best_row(spark).collect()[0]
+    assert row["candidate"] == 1 and row["value"] == 0.8
+
+
+def test_named_fits_score_rows(spark):
+    from contactml.operators import classifiers
+
+    # Made-up separable rows for the test.
+    rows = [(float(i % 7), float(i % 5), i % 2) for i in range(200)]
+    df = spark.createDataFrame(rows, "a double, b double, class int").withColumn("a", F.col("a") + F.col("class") * 10)
+    for fit in (classifiers.fit_forest, classifiers.fit_logistic, classifiers.fit_network):
+        model = fit(df, ["a", "b"], "class")
+        out = classifiers.score(model, df, keep=["class"]).collect()
+        assert len(out) == 200 and all(0.0 <= r["score"] <= 1.0 for r in out)
