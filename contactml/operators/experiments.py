@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from contactml.operators import classifiers, metrics, sampling
 from contactml.operators.features import usable_rows
-from contactml.operators.tuning import GRIDS, SearchResult, prepare, search_prepared
+from contactml.operators.tuning import CONCURRENT_FIT_ROWS, GRIDS, SearchResult, prepare, search_prepared
 
 
 @dataclass
@@ -145,18 +146,25 @@ def run_families(
     """Search each family on shared prepared fit/validation rows, then refit and test each winner.
 
     ``metric`` is one metric for all families or a mapping family → metric.
+    Small searches (see :data:`CONCURRENT_FIT_ROWS`) run the families
+    concurrently, since one small fit leaves most executors idle; larger ones
+    run one family at a time.
     """
     prepared = prepare(splits.fit, splits.valid, names, label)
-    out = []
+
+    def one(family: str) -> Experiment:
+        m = metric[family] if isinstance(metric, dict) else metric
+        grid = (grids or {}).get(family, GRIDS[family])
+        search = search_prepared(prepared, family, grid, m)
+        return refit_and_test(splits, names, label, search, m)
+
     try:
-        for family in families:
-            m = metric[family] if isinstance(metric, dict) else metric
-            grid = (grids or {}).get(family, GRIDS[family])
-            search = search_prepared(prepared, family, grid, m)
-            out.append(refit_and_test(splits, names, label, search, m))
+        if len(families) > 1 and prepared.n_fit <= CONCURRENT_FIT_ROWS:
+            with ThreadPool(len(families)) as pool:
+                return pool.map(one, list(families))
+        return [one(f) for f in families]
     finally:
         prepared.release()
-    return out
 
 
 def experiment(
