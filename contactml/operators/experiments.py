@@ -8,7 +8,7 @@ validation rows, and only the rows a model learns from are balanced
 (counted within that set). Validation and test rows stay untouched, so the
 measured AUC reflects the real class mix.
 
-``balance_first`` (the original training script's protocol): all usable
+``balance_first``: all usable
 rows are undersampled first, then split 70/30, and the training part 80/20
 for validation. Without a key Spark's seeded samplers and random splits are
 used; the balanced frame is cached so every split sees one draw.
@@ -89,7 +89,7 @@ def keyed_splits(
     )
 
 
-def reference_splits(
+def balance_first_splits(
     df: DataFrame,
     names: Sequence[str],
     label: str,
@@ -183,7 +183,7 @@ def experiment(
             raise ValueError("the split_first protocol needs a key column")
         splits = keyed_splits(df, names, label, key, seed)
     elif protocol == "balance_first":
-        splits = reference_splits(df, names, label, seed, key)
+        splits = balance_first_splits(df, names, label, seed, key)
     else:
         raise ValueError(f"unknown protocol {protocol!r}")
     try:

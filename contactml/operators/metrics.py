@@ -36,7 +36,10 @@ from pyspark.sql import functions as F
 
 from contactml.operators.projection import col
 
-DEFAULT_BUCKETS = 1024
+# Score buckets per curve. The per-bucket totals table holds at most this many
+# rows per group, while a hot group's distinct scores are spread over this many
+# window partitions.
+DEFAULT_BUCKETS = 4096
 
 
 def used_scores(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -51,7 +54,7 @@ def _score_cuts(df: DataFrame, score: str, n_buckets: int) -> list[float]:
         inner = []
     else:
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        qs = df.approxQuantile(score, probs, 1.0 / (4 * n_buckets))
+        qs = df.approxQuantile(score, probs, 1.0 / (2 * n_buckets))
         inner = sorted({float(q) for q in qs if q is not None and math.isfinite(q)})
     # Bucketizer needs at least one inner cut; any value keeps the order.
     return [-math.inf, *(inner or [0.0]), math.inf]

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the extract jobs, over a view named ``train_rows``.
+"""Result SQL (DuckDB dialect) for the extract jobs, over a view named ``train_rows``.
 
 Each constant states what one job in :mod:`contactml.plans.extract_tables`
 returns, written independently of the Spark code; tests compare the two.

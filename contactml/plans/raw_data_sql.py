@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the raw-line jobs, over views ``header_lines`` and ``pair_lines``.
+"""Result SQL (DuckDB dialect) for the raw-line jobs, over views ``header_lines`` and ``pair_lines``.
 
 Each constant states what one job in :mod:`contactml.plans.raw_data` returns,
 written independently of the Spark code; tests compare the two.

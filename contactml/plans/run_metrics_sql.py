@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the run-metric jobs, over a view named ``model_scores``.
+"""Result SQL (DuckDB dialect) for the run-metric jobs, over a view named ``model_scores``.
 
 These single sorted-window formulations are simple to read but run each run
 in one task; the Spark jobs compute the same numbers with bucketed prefix

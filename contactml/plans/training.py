@@ -8,10 +8,10 @@ the rows a model is fit on are balanced (counted within that set);
 validation and test rows stay untouched. Results do not depend on
 partitioning.
 
-*Reference*: the whole usable extract is undersampled with Spark's seeded
-sampler, then split 70/30 and the training part 80/20 with seeded random
-splits, as the original training script does. The balanced frame is cached
-so every split sees the same draw.
+*Balance-first*: the whole usable extract is undersampled with Spark's
+seeded sampler, then split 70/30 and the training part 80/20 with seeded
+random splits. The balanced frame is cached so every split sees the same
+draw.
 """
 
 from __future__ import annotations
@@ -164,8 +164,8 @@ def model_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 @dataclass
-class ReferenceRun:
-    """A reference-protocol experiment with the counts and preview the training job reports."""
+class BalanceFirstRun:
+    """A balance-first experiment with the class counts and scored preview the training job reports."""
 
     experiment: Experiment
     class_counts: DataFrame
@@ -187,18 +187,18 @@ def keyed_experiment(spark: SparkSession, base_dir: str, family: str, metric: st
     return experiments.experiment(rows, FEATURES, LABEL, [family], key=KEY, metric=metric, seed=SEED)[0]
 
 
-def reference_experiment(
+def balance_first_experiment(
     rows: DataFrame,
     family: str,
     names: Sequence[str] = FEATURES,
     metric: str = "roc_auc",
-) -> ReferenceRun:
-    """The original protocol: balance everything, split 70/30, tune on an 80/20 split, refit, test.
+) -> BalanceFirstRun:
+    """Balance-first protocol: balance everything, split 70/30, tune on an 80/20 split, refit, test.
 
     Also returns class counts before and after balancing and 20 scored test rows.
     """
     spark = rows.sparkSession
-    splits = experiments.reference_splits(rows, names, LABEL, SEED)
+    splits = experiments.balance_first_splits(rows, names, LABEL, SEED)
     try:
         exp = experiments.run_families(splits, names, LABEL, [family], metric)[0]
         scored = classifiers.score(exp.model, splits.test, keep=[*names, LABEL])
@@ -206,7 +206,7 @@ def reference_experiment(
     finally:
         splits.release()
     counts = spark.createDataFrame(splits.class_counts, "stage string, label int, n bigint")
-    return ReferenceRun(exp, counts, spark.createDataFrame(shown, scored.schema))
+    return BalanceFirstRun(exp, counts, spark.createDataFrame(shown, scored.schema))
 
 
 def _best_flags(search: SearchResult, test_value) -> list[tuple]:
@@ -224,15 +224,15 @@ def forest_report(spark: SparkSession, exp: Experiment, extra: Sequence = ()) ->
 
 
 def forest_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reference protocol, six forest candidates; the best is refit, saved and tested."""
-    exp = reference_experiment(train_rows(spark, base_dir), "forest").experiment
+    """Balance-first protocol, six forest candidates; the best is refit, saved and tested."""
+    exp = balance_first_experiment(train_rows(spark, base_dir), "forest").experiment
     save_model(exp.model, model_path(spark, base_dir, "forest_tuned"))
     return forest_report(spark, exp)
 
 
 def logistic_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reference protocol, twelve logistic regression candidates."""
-    exp = reference_experiment(train_rows(spark, base_dir), "logistic").experiment
+    """Balance-first protocol, twelve logistic regression candidates."""
+    exp = balance_first_experiment(train_rows(spark, base_dir), "logistic").experiment
     rows = []
     for i, (g, (best, test)) in enumerate(zip(exp.search.grid, _best_flags(exp.search, exp.test_value))):
         rows.append((i, float(g["reg_param"]), g["max_iter"], exp.search.values[i], best, test))
@@ -242,8 +242,8 @@ def logistic_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def network_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reference protocol, three network block sizes, judged by hard AUC of 0/1 predictions."""
-    exp = reference_experiment(train_rows(spark, base_dir), "network", metric="hard_auc").experiment
+    """Balance-first protocol, three network block sizes, judged by hard AUC of 0/1 predictions."""
+    exp = balance_first_experiment(train_rows(spark, base_dir), "network", metric="hard_auc").experiment
     rows = []
     for i, (g, (best, test)) in enumerate(zip(exp.search.grid, _best_flags(exp.search, exp.test_value))):
         rows.append((i, g["block_size"], exp.search.values[i], best, test))
@@ -316,12 +316,12 @@ def best_params(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def reference_balanced_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rows the original script's seeded undersampling and 70/30 split keep, with their part.
+def seeded_balance_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows a seeded undersampling of the negatives and a seeded 70/30 split keep, with their part.
 
-    As that script does: negatives (class 0) are sampled with fraction
-    positives ÷ negatives and seed 31, unioned with the positives, and the
-    union is split 70/30 with seed 31.
+    Negatives (class 0) are sampled with fraction positives ÷ negatives and
+    seed 31, unioned with the positives, and the union is split 70/30 with
+    seed 31; with the same input layout the same rows come out every time.
     """
     rows = train_rows(spark, base_dir)
     positive = rows.where(F.col(LABEL) == 1)
@@ -366,7 +366,7 @@ def extract_then_train(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     write_table(extract, f"{work}/extract")
     table = read_table(spark, f"{work}/extract")
-    run = reference_experiment(table, "forest", names=HEADER_FEATURES)
+    run = balance_first_experiment(table, "forest", names=HEADER_FEATURES)
     save_model(run.experiment.model, f"{work}/model")
     return forest_report(spark, run.experiment)
 

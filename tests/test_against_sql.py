@@ -1,4 +1,4 @@
-"""Every deterministic job against its reference SQL, on a regular and an irregular table set."""
+"""Every deterministic job against its result SQL, on a regular and an irregular table set."""
 
 import os
 
