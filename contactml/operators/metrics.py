@@ -36,10 +36,19 @@ from pyspark.sql import functions as F
 
 from contactml.operators.projection import col
 
-# Score buckets per curve. The per-bucket totals table holds at most this many
-# rows per group, while a hot group's distinct scores are spread over this many
-# window partitions.
-DEFAULT_BUCKETS = 4096
+# Score buckets per curve: this many per input partition, within the bounds below.
+# The per-bucket totals table holds at most the upper bound of rows per group,
+# while a hot group's distinct scores are spread over that many window
+# partitions, so bucket sizes stay bounded as the input grows.
+BUCKETS_PER_PARTITION = 64
+MIN_BUCKETS = 256
+MAX_BUCKETS = 16384
+
+
+def auto_buckets(df: DataFrame) -> int:
+    """Bucket count for ``df``, from its partition count (known without a pass over the data)."""
+    parts = df.rdd.getNumPartitions()
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, BUCKETS_PER_PARTITION * parts))
 
 
 def used_scores(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -48,8 +57,10 @@ def used_scores(df: DataFrame, score: str = "score", label: str = "label") -> Da
     return df.where(s.isNotNull() & ~F.isnan(s) & col(label).isNotNull())
 
 
-def _score_cuts(df: DataFrame, score: str, n_buckets: int) -> list[float]:
+def _score_cuts(df: DataFrame, score: str, n_buckets: int | None) -> list[float]:
     """Strictly increasing bucket boundaries from approximate score quantiles."""
+    if n_buckets is None:
+        n_buckets = auto_buckets(df)
     if n_buckets <= 1:
         inner = []
     else:
@@ -78,7 +89,7 @@ def score_steps(
     score: str = "score",
     label: str = "label",
     by: Sequence[str] = (),
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """One row per group and distinct score with the counts a curve needs.
 
@@ -95,7 +106,7 @@ def score_steps(
 def steps_from_counts(
     counts: DataFrame,
     by: Sequence[str] = (),
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
     cuts: list[float] | None = None,
 ) -> DataFrame:
     """:func:`score_steps` from counts ``(by…, score, p, n)`` with one row per group and score.
@@ -181,7 +192,7 @@ def roc_auc(
     label: str = "label",
     by: Sequence[str] = (),
     num_bins: int = 0,
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """ROC AUC of a continuous score per group: ``(by…, n_pos, n_neg, auc)``.
 
@@ -216,7 +227,7 @@ def pr_auc(
     label: str = "label",
     by: Sequence[str] = (),
     num_bins: int = 0,
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Area under the precision-recall curve per group: ``(by…, auc)``.
 
