@@ -22,6 +22,11 @@ def split_fields(text: Column) -> Column:
     return F.split(text, ",", -1)
 
 
+def field_count(text: Column) -> Column:
+    """Number of comma-separated fields (commas plus one), without building the field array."""
+    return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) + 1
+
+
 def is_number(field: Column) -> Column:
     """True when the whole field is a plain decimal number."""
     return field.rlike(r"\A" + NUMBER_PATTERN + r"\z")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactml.functions.fields import split_fields
+from contactml.functions.fields import field_count, split_fields
 
 INPUTS_MARKER = "@inputs"
 
@@ -85,7 +85,7 @@ def header_check(header_lines: DataFrame, lines: DataFrame) -> DataFrame:
     )
     field_counts = (
         lines.where(F.col("text") != "")
-        .groupBy("dataset", F.size(split_fields(F.col("text"))).alias("n_fields"))
+        .groupBy("dataset", field_count(F.col("text")).alias("n_fields"))
         .agg(F.count("*").alias("n"))
     )
     modes = field_counts.groupBy("dataset").agg(
