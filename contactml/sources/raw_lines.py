@@ -142,27 +142,28 @@ def infer_positional_types(lines: DataFrame, width: int) -> DataFrame:
 
     For each position the non-empty fields decide: ``int`` when all are
     decimal integers within 32 bits, else ``bigint`` within 64 bits, else
-    ``double`` when all are numbers (or ``NaN``), else ``string``. A single
-    aggregation with three counters per position does the work, so no row is
-    multiplied by the width.
+    ``double`` when all are numbers (or ``NaN``), else ``string``. One
+    projection turns every field into three flags and a single aggregation
+    counts them, so no row is multiplied by the width.
 
     Returns ``(position, type, n_nonnumeric)``.
     """
     parts = lines.where(F.col("text") != "").select(split_fields(F.col("text")).alias("_f"))
-    aggs = []
+    fields = parts.select(*[F.try_element_at(F.col("_f"), F.lit(i + 1)).alias(f"f{i}") for i in range(width)])
+    flags = []
     for i in range(width):
-        raw = F.try_element_at(F.col("_f"), F.lit(i + 1))
+        raw = F.col(f"f{i}")
         present = raw.isNotNull() & (raw != "")
         is_int = is_decimal_integer(raw)
-        fits32 = is_int & raw.try_cast("int").isNotNull()
-        fits64 = is_int & raw.try_cast("bigint").isNotNull()
         numeric = is_number(raw) | (raw == "NaN")
-        aggs += [
-            F.count_if(present & ~fits32).alias(f"not32_{i}"),
-            F.count_if(present & ~fits64).alias(f"not64_{i}"),
-            F.count_if(present & ~numeric).alias(f"nonnum_{i}"),
+        flags += [
+            (present & ~(is_int & raw.try_cast("int").isNotNull())).alias(f"not32_{i}"),
+            (present & ~(is_int & raw.try_cast("bigint").isNotNull())).alias(f"not64_{i}"),
+            (present & ~numeric).alias(f"nonnum_{i}"),
         ]
-    counts = parts.agg(*aggs)
+    counts = fields.select(*flags).agg(
+        *[F.count_if(F.col(f"{kind}_{i}")).alias(f"{kind}_{i}") for i in range(width) for kind in ("not32", "not64", "nonnum")]
+    )
     rows = []
     for i in range(width):
         kind = (
