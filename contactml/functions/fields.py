@@ -37,14 +37,13 @@ def is_decimal_integer(field: Column) -> Column:
     return field.rlike(r"\A" + INTEGER_PATTERN + r"\z")
 
 
-def numeric_prefix_pattern(n_fields: Column) -> Column:
-    """A per-row pattern: ``n_fields`` numbers, each followed by a comma, then one last field.
-
-    Matching a whole line against it checks every feature field in one
-    regular-expression pass instead of one test per field.
+def leading_fields_numeric(text: Column) -> Column:
+    """True when every field but the last is a plain decimal number.
+
+    Once a line is known to have one field per name plus the label, this is
+    the check that all feature fields are numbers, as one literal pattern
+    over the whole line (compiled once, whatever the dataset). The
+    repetition is possessive, so a damaged field fails at once without
+    backtracking.
     """
-    return F.concat(
-        F.lit(r"\A(?:" + NUMBER_PATTERN + ",){"),
-        n_fields.cast("string"),
-        F.lit(r"}[^,]*\z"),
-    )
+    return text.rlike(r"\A(?:" + NUMBER_PATTERN + r",)*+[^,]*\z")

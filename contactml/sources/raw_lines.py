@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from contactml.functions.fields import (
     is_decimal_integer,
     is_number,
-    numeric_prefix_pattern,
+    leading_fields_numeric,
     split_fields,
 )
 from contactml.sources.headers import header_check, header_columns
@@ -83,7 +83,7 @@ def classify_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         F.when(text == "", "blank")
         .when(F.col("status").isNull() | (F.col("status") != "ok"), "header")
         .when(F.size(fields) != F.col("n_names") + 1, "field_count")
-        .when(~F.regexp_like(text, numeric_prefix_pattern(F.col("n_names"))), "bad_number")
+        .when(~leading_fields_numeric(text), "bad_number")
         .when(~last.isin(*LABELS), "bad_class")
         .otherwise("valid")
     )
