@@ -1,0 +1,14 @@
+"""Intermediate tables in the shared work folder, which survive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from contactml.session import new_work_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a DataFrame once to the shared folder and return it read from there."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
