@@ -8,20 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared folder that the session names for checkpoints.
+    """Return the shared folder for intermediate tables, models, exports and checkpoints.
 
-    On a cluster this is the folder every executor can reach
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``). Jobs that
-    write intermediate tables, models or exports put them below it.
+    This is ``spark.checkpoint.dir`` or the folder given to
+    ``SparkContext.setCheckpointDir``. Where neither is set, a folder below
+    ``spark.sql.warehouse.dir`` takes its place, which executors share as well.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running this job"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/work"
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
