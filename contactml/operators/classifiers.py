@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from contactml.operators.features import SCALED, scaler_pipeline
 from contactml.operators.projection import col
-from contactml.session import spread
+from contactml.session import fixed_layout
 
 LABEL = "label"
 _OUTPUTS = {
@@ -106,7 +106,7 @@ def training_pipeline(names: Sequence[str], estimator: Estimator) -> Pipeline:
 
 def fit(df: DataFrame, names: Sequence[str], label: str, estimator: Estimator) -> PipelineModel:
     """Fit the full pipeline on ``df`` (the rows the scaler and model learn from)."""
-    return training_pipeline(names, estimator).fit(spread(with_label(df, label)))
+    return training_pipeline(names, estimator).fit(fixed_layout(with_label(df, label)))
 
 
 def score(model, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from contactml.operators import classifiers, metrics, sampling
 from contactml.operators.features import usable_rows
-from contactml.operators.tuning import CONCURRENT_FIT_ROWS, GRIDS, SearchResult, prepare, search_prepared
+from contactml.operators.tuning import GRIDS, SearchResult, prepare, search_prepared
 
 
 @dataclass
@@ -146,9 +146,7 @@ def run_families(
     """Search each family on shared prepared fit/validation rows, then refit and test each winner.
 
     ``metric`` is one metric for all families or a mapping family → metric.
-    Small searches (see :data:`CONCURRENT_FIT_ROWS`) run the families
-    concurrently, since one small fit leaves most executors idle; larger ones
-    run one family at a time.
+    The families run at the same time on one cached copy of the rows.
     """
     prepared = prepare(splits.fit, splits.valid, names, label)
 
@@ -159,7 +157,7 @@ def run_families(
         return refit_and_test(splits, names, label, search, m)
 
     try:
-        if len(families) > 1 and prepared.n_fit <= CONCURRENT_FIT_ROWS:
+        if len(families) > 1:
             with ThreadPool(len(families)) as pool:
                 return pool.map(one, list(families))
         return [one(f) for f in families]

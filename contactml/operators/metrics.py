@@ -36,19 +36,9 @@ from pyspark.sql import functions as F
 
 from contactml.operators.projection import col
 
-# Score buckets per curve: this many per input partition, within the bounds below.
-# The per-bucket totals table holds at most the upper bound of rows per group,
-# while a hot group's distinct scores are spread over that many window
-# partitions, so bucket sizes stay bounded as the input grows.
-BUCKETS_PER_PARTITION = 64
-MIN_BUCKETS = 256
-MAX_BUCKETS = 16384
-
-
-def auto_buckets(df: DataFrame) -> int:
-    """Bucket count for ``df``, from its partition count (known without a pass over the data)."""
-    parts = df.rdd.getNumPartitions()
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, BUCKETS_PER_PARTITION * parts))
+# Score buckets per curve. A group's distinct scores are spread over as many window
+# partitions; callers with very many distinct scores can ask for more.
+SCORE_BUCKETS = 1024
 
 
 def used_scores(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -60,7 +50,7 @@ def used_scores(df: DataFrame, score: str = "score", label: str = "label") -> Da
 def _score_cuts(df: DataFrame, score: str, n_buckets: int | None) -> list[float]:
     """Strictly increasing bucket boundaries from approximate score quantiles."""
     if n_buckets is None:
-        n_buckets = auto_buckets(df)
+        n_buckets = SCORE_BUCKETS
     if n_buckets <= 1:
         inner = []
     else:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from contactml.operators.classifiers import LABEL, PARAM_NAMES, estimator_for, score, with_label
 from contactml.operators.features import SCALED, fit_scaler
 from contactml.operators.metrics import hard_auc, roc_auc
-from contactml.session import spread
+from contactml.session import fixed_layout
 
 # Default grids: the settings each family is tuned over, in grid order.
 FOREST_GRID = [{"num_trees": t, "impurity": i} for t in (10, 15, 20) for i in ("entropy", "gini")]
@@ -32,8 +32,8 @@ LOGISTIC_GRID = [{"reg_param": r, "max_iter": m} for r in (0.1, 0.01, 0.001) for
 NETWORK_GRID = [{"block_size": b} for b in (32, 64, 128)]
 GRIDS = {"forest": FOREST_GRID, "logistic": LOGISTIC_GRID, "network": NETWORK_GRID}
 
-# Searches over at most this many fit rows fit several candidates concurrently.
-CONCURRENT_FIT_ROWS = 5_000_000
+# Candidates that a search fits at the same time.
+PARALLELISM = 4
 
 
 def param_text(value) -> str:
@@ -84,6 +84,8 @@ def _pick_best(values: Sequence) -> int:
     for i, v in enumerate(values):
         if v is not None and (best_value is None or v > best_value):
             best, best_value = i, v
+    if best_value is None:
+        raise ValueError("no candidate could be measured: the validation rows need both classes")
     return best
 
 
@@ -104,11 +106,11 @@ class Prepared:
 
 def prepare(fit_rows: DataFrame, valid_rows: DataFrame, names: Sequence[str], label: str) -> Prepared:
     """Fit the scaler on ``fit_rows`` once; cache both sets as ``(scaled vector, label)``."""
-    fit_lab = spread(with_label(fit_rows, label))
+    fit_lab = fixed_layout(with_label(fit_rows, label))
     scaler = fit_scaler(fit_lab, names)
     fit_p = scaler.transform(fit_lab).select(SCALED, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     valid_p = (
-        scaler.transform(spread(with_label(valid_rows, label)))
+        scaler.transform(fixed_layout(with_label(valid_rows, label)))
         .select(SCALED, LABEL)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -120,12 +122,10 @@ def search_prepared(
     family: str,
     grid: Sequence[dict] | None = None,
     metric: str = "roc_auc",
-    parallelism: int | None = None,
+    parallelism: int = PARALLELISM,
 ) -> SearchResult:
     """Fit every candidate on the prepared fit rows and measure all of them in one grouped pass."""
     grid = [dict(g) for g in (grid if grid is not None else GRIDS[family])]
-    if parallelism is None:
-        parallelism = 4 if prepared.n_fit <= CONCURRENT_FIT_ROWS else 1
     base = estimator_for(family, prepared.n_inputs)
     maps = [{base.getParam(PARAM_NAMES[k]): v for k, v in g.items()} for g in grid]
     models: list = [None] * len(grid)
@@ -160,17 +160,14 @@ def hold_out_search(
     family: str,
     grid: Sequence[dict] | None = None,
     metric: str = "roc_auc",
-    parallelism: int | None = None,
+    parallelism: int = PARALLELISM,
 ) -> SearchResult:
     """Fit every candidate of ``grid`` on ``fit_rows`` and measure it on ``valid_rows``.
 
     ``metric`` is ``roc_auc`` (probability of class 1) or ``hard_auc``
     (balanced accuracy of the 0/1 prediction). ``parallelism`` candidates
-    are fit at once. By default small searches (up to
-    ``CONCURRENT_FIT_ROWS`` fit rows) fit four candidates at a time, since one
-    small fit leaves most executors idle; larger searches fit one candidate at
-    a time so that each fit has the whole cluster and its cached data fits in
-    memory.
+    are fit at once; their fits share one cached copy of the rows. Fails when the
+    validation rows cannot rank the candidates, as with a single class.
     """
     prepared = prepare(fit_rows, valid_rows, names, label)
     try:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactml.plans.contacts import FEATURES, HEADER_FEATURES, LABEL
-from contactml.session import new_work_dir, spread
+from contactml.session import new_work_dir
 from contactml.sources import headers, raw_lines
 from contactml.sources.tables import load_table
 
@@ -17,7 +17,7 @@ MAIN_WIDTH = 31
 
 
 def _tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, base_dir, "header_lines"), spread(load_table(spark, base_dir, "pair_lines"))
+    return load_table(spark, base_dir, "header_lines"), load_table(spark, base_dir, "pair_lines")
 
 
 def classified_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -47,6 +47,18 @@ def raw_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def quarantine_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined lines per data file and reason: how many, how many distinct lines to send again, and their share."""
+    classified, _ = classified_lines(spark, base_dir)
+    counts = (
+        classified.where(F.col("outcome") != "blank")
+        .groupBy("dataset", "data_path", F.col("outcome").alias("reason"))
+        .agg(F.count("*").alias("n"), F.count_distinct("line_no").alias("n_lines"))
+    )
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("dataset", "data_path"))
+    return counts.withColumn("share", share).where(F.col("reason").isin(*raw_lines.REASONS))
+
+
 def line_defect_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines per dataset and outcome, with each outcome's share of the dataset."""
     classified, _ = classified_lines(spark, base_dir)
@@ -87,7 +99,7 @@ def class_counts_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _main_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(load_table(spark, base_dir, "pair_lines").where(F.col("dataset") == MAIN_DATASET))
+    return load_table(spark, base_dir, "pair_lines").where(F.col("dataset") == MAIN_DATASET)
 
 
 def raw_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from contactml.plans.raw_data import MAIN_DATASET, classified_lines
 from contactml.session import new_work_dir, work_root
 from contactml.sources import raw_lines
 from contactml.sources.csv_io import read_table, write_table
-from contactml.sources.models import load_model, save_model
+from contactml.sources.models import load_model, model_exists, save_model
 
 # Settings of the untuned models.
 UNTUNED = {
@@ -42,9 +43,6 @@ UNTUNED = {
     "network": {"block_size": 128},
 }
 
-_SAVED_MODELS: set[str] = set()
-
-
 def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -92,11 +90,10 @@ def fit_untuned(spark: SparkSession, base_dir: str, family: str) -> UntunedFit:
 
 
 def saved_forest(spark: SparkSession, base_dir: str) -> str:
-    """Path of the untuned forest for ``base_dir``; trains and saves it on first use in this session."""
+    """Path of the saved untuned forest for ``base_dir``; it is trained only where none is saved yet."""
     path = model_path(spark, base_dir, "forest")
-    if path not in _SAVED_MODELS:
+    if not model_exists(spark, path):
         save_model(fit_untuned(spark, base_dir, "forest").model, path)
-        _SAVED_MODELS.add(path)
     return path
 
 
@@ -111,9 +108,7 @@ _UNTUNED_SCHEMA = "family string, n_train bigint, n_test bigint, test_auc double
 def _untuned_report(spark: SparkSession, base_dir: str, family: str, save: bool = False) -> tuple:
     fitted = fit_untuned(spark, base_dir, family)
     if save:
-        path = model_path(spark, base_dir, family)
-        save_model(fitted.model, path)
-        _SAVED_MODELS.add(path)
+        save_model(fitted.model, model_path(spark, base_dir, family))
     n_test, auc, hard = measure_scores(classifiers.score(fitted.model, fitted.test, keep=[LABEL]), LABEL)
     return fitted, n_test, auc, hard
 
@@ -209,6 +204,14 @@ def balance_first_experiment(
     return BalanceFirstRun(exp, counts, spark.createDataFrame(shown, scored.schema))
 
 
+def _save_run(run: BalanceFirstRun, path: str) -> Experiment:
+    """Save the model, and beside it the class counts and the scored test rows."""
+    save_model(run.experiment.model, path)
+    run.class_counts.write.mode("overwrite").parquet(f"{path}-class-counts")
+    run.preview.write.mode("overwrite").parquet(f"{path}-scored-rows")
+    return run.experiment
+
+
 def _best_flags(search: SearchResult, test_value) -> list[tuple]:
     return [(i == search.best, test_value if i == search.best else None) for i in range(len(search.grid))]
 
@@ -225,14 +228,13 @@ def forest_report(spark: SparkSession, exp: Experiment, extra: Sequence = ()) ->
 
 def forest_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balance-first protocol, six forest candidates; the best is refit, saved and tested."""
-    exp = balance_first_experiment(train_rows(spark, base_dir), "forest").experiment
-    save_model(exp.model, model_path(spark, base_dir, "forest_tuned"))
+    exp = _save_run(balance_first_experiment(train_rows(spark, base_dir), "forest"), model_path(spark, base_dir, "forest_tuned"))
     return forest_report(spark, exp)
 
 
 def logistic_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balance-first protocol, twelve logistic regression candidates."""
-    exp = balance_first_experiment(train_rows(spark, base_dir), "logistic").experiment
+    exp = _save_run(balance_first_experiment(train_rows(spark, base_dir), "logistic"), model_path(spark, base_dir, "logistic_tuned"))
     rows = []
     for i, (g, (best, test)) in enumerate(zip(exp.search.grid, _best_flags(exp.search, exp.test_value))):
         rows.append((i, float(g["reg_param"]), g["max_iter"], exp.search.values[i], best, test))
@@ -243,7 +245,8 @@ def logistic_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def network_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balance-first protocol, three network block sizes, judged by hard AUC of 0/1 predictions."""
-    exp = balance_first_experiment(train_rows(spark, base_dir), "network", metric="hard_auc").experiment
+    run = balance_first_experiment(train_rows(spark, base_dir), "network", metric="hard_auc")
+    exp = _save_run(run, model_path(spark, base_dir, "network_tuned"))
     rows = []
     for i, (g, (best, test)) in enumerate(zip(exp.search.grid, _best_flags(exp.search, exp.test_value))):
         rows.append((i, g["block_size"], exp.search.values[i], best, test))
@@ -317,22 +320,18 @@ def best_params(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def seeded_balance_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rows a seeded undersampling of the negatives and a seeded 70/30 split keep, with their part.
+    """The rows that seeded undersampling and a seeded 70/30 split of the assembled examples keep.
 
-    Negatives (class 0) are sampled with fraction positives ÷ negatives and
-    seed 31, unioned with the positives, and the union is split 70/30 with
-    seed 31; with the same input layout the same rows come out every time.
+    Spark's random split first sorts each partition by the columns in order, so the
+    feature vector and the label come first, as a model's input has them. The same
+    input layout gives the same rows every time.
     """
-    rows = train_rows(spark, base_dir)
-    positive = rows.where(F.col(LABEL) == 1)
-    negative = rows.where(F.col(LABEL) == 0)
-    sizes = sampling.class_sizes(rows, LABEL, (0, 1))
-    n_pos, n_neg = sizes[1], sizes[0]
-    if n_neg == 0:
-        raise ValueError("cannot balance: class 0 has no rows")
-    kept = negative.sample(withReplacement=False, fraction=n_pos / n_neg, seed=SEED).union(positive)
-    train, test = kept.randomSplit([0.7, 0.3], seed=SEED)
-    return train.withColumn("role", F.lit("train")).unionByName(test.withColumn("role", F.lit("test")))
+    rows = usable(train_rows(spark, base_dir))
+    examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    examples = examples.select("features", F.col(LABEL).cast("double").alias("label"), *rows.columns)
+    train, test = sampling.split(sampling.undersample(examples, LABEL, seed=SEED), (0.7, 0.3), seed=SEED)
+    both = train.withColumn("role", F.lit("train")).unionByName(test.withColumn("role", F.lit("test")))
+    return both.select(*rows.columns, "role")
 
 
 def scaled_feature_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -344,7 +343,7 @@ def scaled_feature_export(spark: SparkSession, base_dir: str) -> DataFrame:
     scaled = fit_scaler(rows, FEATURES).transform(rows).withColumn("label", F.col(LABEL).cast("double"))
     names = [f"scaled_{n}" for n in FEATURES]
     flat = flatten_vector(scaled, SCALED, names, keep=[KEY], tail=["label"])
-    path = new_work_dir(spark, "exports")
+    path = model_path(spark, base_dir, "scaled_features").replace("/models/", "/exports/")
     write_table(flat, path)
     return read_table(spark, path, schema=flat.schema)
 
@@ -367,6 +366,5 @@ def extract_then_train(spark: SparkSession, base_dir: str) -> DataFrame:
     write_table(extract, f"{work}/extract")
     table = read_table(spark, f"{work}/extract")
     run = balance_first_experiment(table, "forest", names=HEADER_FEATURES)
-    save_model(run.experiment.model, f"{work}/model")
-    return forest_report(spark, run.experiment)
+    return forest_report(spark, _save_run(run, f"{work}/model"))
 

@@ -1,10 +1,11 @@
-"""Session-level helpers: shared work folders and input parallelism."""
+"""Session-level helpers: shared work folders and row layout for model fits."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -27,17 +28,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give heavy per-row work at least ``min_partitions`` tasks.
+def fixed_layout(df: DataFrame) -> DataFrame:
+    """Deal rows out by their values, in as many partitions as the session shuffles to.
 
-    A scan yields one task per Parquet row group or file split; a table
-    stored as a few large row groups would otherwise parse, validate or train
-    on a handful of cores. Only such inputs are repartitioned (round-robin,
-    deterministic on retry); inputs that already have enough partitions, as
-    any large table does, are returned unchanged, so no extra shuffle is
-    added at scale. The default target is the cluster's default parallelism.
+    Model fits and their random draws depend on how rows are laid out. After this
+    step the layout follows from the rows and ``spark.sql.shuffle.partitions`` alone,
+    whatever the number of cores or the layout of the input.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *columns).sortWithinPartitions(*columns)

@@ -7,7 +7,9 @@ that trained it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -19,3 +21,11 @@ def save_model(model: PipelineModel, path: str) -> str:
 def load_model(path: str) -> PipelineModel:
     """Load a pipeline saved by :func:`save_model`."""
     return PipelineModel.load(path)
+
+
+def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a fitted pipeline was saved at ``path``, by this process or an earlier one."""
+    try:
+        return not spark.read.text(f"{path}/metadata").isEmpty()
+    except AnalysisException:
+        return False

@@ -20,6 +20,7 @@ from contactml.functions.fields import (
     leading_fields_numeric,
     split_fields,
 )
+from contactml.session import new_work_dir
 from contactml.sources.headers import header_check, header_columns
 
 REASONS = ("header", "field_count", "bad_number", "bad_class")
@@ -34,34 +35,22 @@ def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def small_table(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Materialise a small per-dataset table once and mark it for broadcast.
-
-    The rows are bounded by the number of header files. When the bound is
-    exceeded the frame is returned unchanged and joins fall back to a shuffle.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    spark = df.sparkSession
-    return F.broadcast(spark.createDataFrame(rows, df.schema))
-
-
 def dataset_layouts(header_lines: DataFrame, lines: DataFrame, label: str = "class") -> DataFrame:
     """One row per header: status, feature count and feature names in order.
 
-    Returns ``(dataset, header_path, n_names, n_fields, status, names)``,
-    materialised and marked for broadcast (see :func:`small_table`).
+    Returns ``(dataset, header_path, n_names, n_fields, status, names)``, written
+    once to the work folder, so that later joins know its size and never recount.
     """
     names = (
         header_columns(header_lines, label)
-        .where(F.col("name") != label)
         .groupBy("dataset")
         .agg(F.array_sort(F.collect_list(F.struct("position", "name"))).alias("cols"))
-        .select("dataset", F.transform("cols", lambda c: c["name"]).alias("names"))
+        .select("dataset", F.transform(F.slice("cols", 1, F.size("cols") - 1), lambda c: c["name"]).alias("names"))
     )
     check = header_check(header_lines, lines)
-    return small_table(check.join(names, "dataset", "left"))
+    path = new_work_dir(lines.sparkSession, "layouts")
+    check.join(names, "dataset", "left").write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
 
 
 def classify_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
