@@ -3,8 +3,10 @@
 Ids are stored in patched frame-of-reference blocks: the block's minimum is
 subtracted, the rest is packed at a width that nine tenths of the block need, and
 larger values go to the block's exception list. A segment holds whole documents
-and starts with an index of its blocks. Segments are rows of Parquet files, whose
-writer commits each file once, whatever happens to executors.
+and starts with an index of its blocks. Each row also tells how many ids of its file
+come before it, so a reader only adds the sizes of earlier files: one row for each
+file, which every task can hold. Segments are rows of Parquet files, whose writer
+commits each file once, whatever happens to executors.
 
 Documents lie in ascending ``doc_id`` order over all files, null ids first and ties
 in text order. Null and empty texts are the end id alone. An empty table gives no
@@ -89,11 +91,11 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     """Encode all texts and write them to ``path``, each document closed by ``end_id``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, segment, held, total = TaskContext.get().partitionId(), 0, [], 0
+        shard, start, held, total = TaskContext.get().partitionId(), 0, [], 0
 
         def close() -> pa.RecordBatch:
             doc_ids, sizes, ids = ([x for part in column for x in part] if i < 2 else np.concatenate(column) for i, column in enumerate(zip(*held, strict=True)))
-            return pa.RecordBatch.from_pylist([{"shard": shard, "segment": segment, "doc_ids": doc_ids, "sizes": sizes, "ids": pack_ids(ids)}], _SEGMENT)
+            return pa.RecordBatch.from_pylist([{"shard": shard, "start": start, "doc_ids": doc_ids, "sizes": sizes, "ids": pack_ids(ids)}], _SEGMENT)
 
         for batch in batches:
             for part in slices(batch, "text"):
@@ -102,26 +104,24 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
                 total += len(ids)
                 if total >= segment_ids:
                     yield close()
-                    segment, held, total = segment + 1, [], 0
+                    start, held, total = start + total, [], 0
         if held:
             yield close()
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(encode, "shard int, segment int, doc_ids array<long>, sizes array<long>, ids binary").write.parquet(path)
+    ordered.mapInArrow(encode, "shard int, start long, doc_ids array<long>, sizes array<long>, ids binary").write.parquet(path)
 
 
-_SEGMENT = pa.schema([("shard", pa.int32()), ("segment", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("ids", pa.binary())])
+_SEGMENT = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("ids", pa.binary())])
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: ``doc_id``, the ``start`` of its ids among all ids, and ``ids`` as bytes."""
     files = spark.read.parquet(path)
-    counts = files.select("shard", "segment", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
-    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
-    shards = counts.groupBy("shard").agg(F.sum("n").alias("n"))
-    shards = shards.select("shard", F.coalesce(F.sum("n").over(earlier(Window.orderBy("shard"))), F.lit(0)).alias("before"))
-    within = counts.select("shard", "segment", F.coalesce(F.sum("n").over(earlier(Window.partitionBy("shard").orderBy("segment"))), F.lit(0)).alias("inside"))
-    starts = within.join(shards, "shard").select("shard", "segment", (F.col("before") + F.col("inside")).alias("start"))
+    counts = files.select("shard", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy("shard").agg(F.sum("n").alias("n"))
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    placed = files.join(F.broadcast(before), "shard").withColumn("start", F.col("start") + F.col("before"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +133,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 texts = [ids[4 * a : 4 * b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([one["doc_ids"].values, pa.array(begins + one["start"].as_py()), pa.array(texts, pa.binary())], ["doc_id", "start", "ids"])
 
-    return files.join(starts, ["shard", "segment"]).select("doc_ids", "sizes", "start", "ids").mapInArrow(decode, "doc_id long, start long, ids binary")
+    return placed.select("doc_ids", "sizes", "start", "ids").mapInArrow(decode, "doc_id long, start long, ids binary")
 
 
 def document_token_files(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
