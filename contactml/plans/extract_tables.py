@@ -102,14 +102,13 @@ def scale_with_train_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first 20 usable rows by key: raw features, scaled features and label."""
     rows = usable(train_rows(spark, base_dir))
-    scaled = min_max_scale(rows, FEATURES, output="scaled")
-    shaped = scaled.select(
+    first = projection.preview(rows, [KEY, *FEATURES, LABEL], n=20, order_by=[KEY])
+    return min_max_scale(first, FEATURES, output="scaled", fit_on=rows).select(
         KEY,
         F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"),
         "scaled",
         F.col(LABEL).cast("double").alias("label"),
     )
-    return projection.preview(shaped, [KEY, "features", "scaled", "label"], n=20, order_by=[KEY])
 
 
 def bernoulli_sample(spark: SparkSession, base_dir: str) -> DataFrame:

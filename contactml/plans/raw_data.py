@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactml.plans.contacts import FEATURES, HEADER_FEATURES, LABEL
-from contactml.session import new_work_dir
 from contactml.sources import headers, raw_lines
 from contactml.sources.tables import load_table
 
@@ -40,11 +39,9 @@ def header_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines that cannot become examples, with reasons; written to a work folder and read back."""
+    """Lines that cannot become examples, with reasons; they are written beside the valid lines and read back."""
     classified, _ = classified_lines(spark, base_dir)
-    path = new_work_dir(spark, "quarantine")
-    raw_lines.quarantine(classified).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return raw_lines.quarantine(raw_lines.sort_out(classified))
 
 
 def quarantine_by_file(spark: SparkSession, base_dir: str) -> DataFrame:

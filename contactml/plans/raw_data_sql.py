@@ -128,7 +128,8 @@ k AS (SELECT position, x,
              regexp_full_match(x, '{NUMBER}') OR x = 'NaN' AS numeric
       FROM v)
 SELECT CAST(position AS INTEGER) AS position,
-       CASE WHEN count(*) FILTER (WHERE present AND NOT fits32) = 0 THEN 'int'
+       CASE WHEN count(*) FILTER (WHERE present) = 0 THEN 'string'
+            WHEN count(*) FILTER (WHERE present AND NOT fits32) = 0 THEN 'int'
             WHEN count(*) FILTER (WHERE present AND NOT fits64) = 0 THEN 'bigint'
             WHEN count(*) FILTER (WHERE present AND NOT numeric) = 0 THEN 'double'
             ELSE 'string' END AS type,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactml.operators import metrics
@@ -35,10 +35,18 @@ def binned_pr_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.pr_auc(_scores(spark, base_dir), "score", "label", by=["run"], num_bins=BINS)
 
 
+def _utc_day(ts: str) -> F.Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def utc_month(ts: str) -> F.Column:
     """First day of the UTC calendar month of a timestamp, whatever the session time zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
-    return F.trunc(day, "month")
+    return F.trunc(_utc_day(ts), "month")
+
+
+def utc_week(ts: str) -> F.Column:
+    """Monday of the UTC week of a timestamp, whatever the session time zone."""
+    return F.trunc(_utc_day(ts), "week")
 
 
 def monthly_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,3 +68,32 @@ def confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs with an AUC, ranked best first; ties ordered by run name."""
     return metrics.rank_by(roc_auc(spark, base_dir).select("run", "auc"), "auc", "run")
+
+
+def threshold_choice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each run's decision threshold with the best balanced accuracy, and that of the usual cut at 0.5."""
+    steps = metrics.score_steps(_scores(spark, base_dir).where(F.col("label").isin(0, 1)), by=["run"])
+    tpr = (F.col("tot_pos") - F.col("pos_below")) / F.col("tot_pos")
+    tnr = F.col("neg_below") / F.col("tot_neg")
+    accuracy = (tpr + tnr) / 2
+    choice = F.struct(F.round(accuracy, 12), "score", tpr.alias("tpr"), tnr.alias("tnr"), accuracy.alias("accuracy"))
+    above, below = F.when(F.col("score") > 0.5, F.col("p")).otherwise(0), F.when(F.col("score") > 0.5, 0).otherwise(F.col("n"))
+    best = steps.where("tot_pos > 0 and tot_neg > 0").groupBy("run").agg(
+        F.max(choice).alias("best"), ((F.sum(above) / F.sum("p") + F.sum(below) / F.sum("n")) / 2).alias("default_accuracy")
+    )
+    return best.select(
+        "run", F.col("best.score").alias("threshold"), "best.tpr", "best.tnr", F.col("best.accuracy").alias("balanced_accuracy"), "default_accuracy"
+    )
+
+
+def score_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean score against the share of positives in ten score bins of each run, and the run's mean gap."""
+    used = _scores(spark, base_dir).where(F.col("score").between(0, 1) & F.col("label").isin(0, 1))
+    # Comparing with the borders themselves keeps scores next to one in their bin; a product could round.
+    score_bin = sum((F.col("score") >= b / 10).cast("int") for b in range(1, 10))
+    bins = used.groupBy("run", score_bin.alias("bin")).agg(
+        F.count("*").alias("n"), F.avg("score").alias("mean_score"), F.avg("label").alias("positive_share")
+    )
+    run = Window.partitionBy("run")
+    gap = F.sum(F.col("n") * F.abs(F.col("mean_score") - F.col("positive_share"))).over(run)
+    return bins.withColumn("run_error", gap / F.sum("n").over(run))

@@ -75,3 +75,26 @@ WITH a AS ({EXACT_ROC_AUC_PER_RUN_SQL})
 SELECT CAST(row_number() OVER (ORDER BY auc DESC, run ASC) AS INTEGER) AS rank, run, auc
 FROM a WHERE auc IS NOT NULL
 """
+
+BEST_THRESHOLD_PER_RUN_SQL = """
+WITH u AS (SELECT run, score, label FROM model_scores WHERE score IS NOT NULL AND NOT isnan(score) AND label IN (0, 1)),
+t AS (SELECT run, sum(label) AS pos, sum(1 - label) AS neg,
+             avg(CASE WHEN label = 1 THEN CAST(score > 0.5 AS INTEGER) END) AS usual_tpr,
+             avg(CASE WHEN label = 0 THEN CAST(score <= 0.5 AS INTEGER) END) AS usual_tnr
+      FROM u GROUP BY run HAVING pos > 0 AND neg > 0),
+c AS (SELECT run, score, sum(label) AS p, sum(1 - label) AS n FROM u GROUP BY run, score),
+s AS (SELECT run, score, sum(p) OVER w AS tp, sum(n) OVER w AS fp
+      FROM c WINDOW w AS (PARTITION BY run ORDER BY score DESC)),
+r AS (SELECT s.run, score, tp / pos AS tpr, 1 - fp / neg AS tnr, (usual_tpr + usual_tnr) / 2 AS usual
+      FROM s JOIN t ON s.run = t.run)
+SELECT run, score AS threshold, tpr, tnr, (tpr + tnr) / 2 AS balanced_accuracy, usual AS default_accuracy
+FROM r QUALIFY row_number() OVER (PARTITION BY run ORDER BY round((tpr + tnr) / 2, 12) DESC, score DESC) = 1
+"""
+
+SCORE_BINS_AGAINST_LABELS_SQL = """
+WITH b AS (SELECT run, CAST(len(list_filter(range(1, 10), i -> score >= i / 10)) AS INTEGER) AS bin,
+                  count(*) AS n, avg(score) AS mean_score, avg(label) AS positive_share
+           FROM model_scores WHERE score BETWEEN 0 AND 1 AND label IN (0, 1) GROUP BY ALL)
+SELECT *, sum(n * abs(mean_score - positive_share)) OVER (PARTITION BY run) / sum(n) OVER (PARTITION BY run) AS run_error
+FROM b
+"""

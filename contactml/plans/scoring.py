@@ -9,8 +9,9 @@ from contactml.operators import classifiers, metrics
 from contactml.operators.features import complete_features
 from contactml.plans.contacts import FEATURES, LABEL
 from contactml.plans.raw_data import extract_all_datasets
+from contactml.plans.run_metrics import utc_week
 from contactml.plans.training import saved_forest
-from contactml.session import new_work_dir
+from contactml.session import stored
 from contactml.sources.models import load_model
 from contactml.sources.tables import load_table
 
@@ -22,14 +23,51 @@ def scorable_requests(requests: DataFrame) -> DataFrame:
     return requests.where(complete_features(requests, FEATURES)).dropDuplicates([REQUEST_KEY])
 
 
-def request_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score each distinct complete request once with the saved forest; write and return the scores."""
+def _scored_requests(spark: SparkSession, base_dir: str, keep: list[str]) -> DataFrame:
+    """Each distinct complete request, scored once with the saved forest."""
     model = load_model(saved_forest(spark, base_dir))
     requests = scorable_requests(load_table(spark, base_dir, "score_requests"))
-    scored = classifiers.score(model, requests, keep=[REQUEST_KEY, "client"])
-    path = new_work_dir(spark, "request_scores")
-    scored.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return classifiers.score(model, requests, keep=keep)
+
+
+def request_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score each distinct complete request once with the saved forest; write and return the scores."""
+    return stored(_scored_requests(spark, base_dir, [REQUEST_KEY, "client"]), "request_scores")
+
+
+def score_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly score distribution of each client's requests, to spot shifts in the pairs that it sends."""
+    scored = _scored_requests(spark, base_dir, ["client", "received_at"])
+    return weekly_drift(scored.withColumn("week", utc_week("received_at")))
+
+
+def weekly_drift(scored: DataFrame) -> DataFrame:
+    """Per client and week: mean, percentiles and positive share of the scores, and their shift.
+
+    The shift is the largest distance between the cumulative shares of the week's
+    scores and of all the client's scores. Both are step functions, so it is found
+    at a score of the week, either just below it or at it. The prefix sums are
+    those of the score curves: a client with very many requests is spread over tasks.
+    """
+    counts = stored(metrics.score_counts(scored, "score", "prediction", ["client", "week"]), "drift_counts")
+    overall = counts.groupBy("client", "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
+    below, here = F.col("pos_below") + F.col("neg_below"), F.col("p") + F.col("n")
+    total = F.col("tot_pos") + F.col("tot_neg")
+    always = metrics.steps_from_counts(overall, ["client"]).select(
+        "client", "score", (below / total).alias("share_below"), ((below + here) / total).alias("share_upto")
+    )
+    steps = metrics.steps_from_counts(counts, ["client", "week"]).join(always, ["client", "score"])
+    distance = F.greatest(F.abs(below / total - F.col("share_below")), F.abs((below + here) / total - F.col("share_upto")))
+    percentile = lambda q: F.min(F.when(100 * (below + here) >= q * total, F.col("score")))
+    return steps.groupBy("client", "week").agg(
+        F.sum(here).alias("n"),
+        (F.sum(F.col("score") * here) / F.sum(here)).alias("mean_score"),
+        percentile(10).alias("p10"),
+        percentile(50).alias("p50"),
+        percentile(90).alias("p90"),
+        (F.sum("p") / F.sum(here)).alias("positive_share"),
+        F.max(distance).alias("shift"),
+    )
 
 
 def release_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,4 +75,5 @@ def release_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     model = load_model(saved_forest(spark, base_dir))
     rows = extract_all_datasets(spark, base_dir)
     scored = classifiers.score(model, rows, keep=["dataset", LABEL])
-    return metrics.roc_auc(scored, "score", LABEL, by=["dataset"])
+    counts = stored(metrics.score_counts(scored, "score", LABEL, ["dataset"]), "release_counts")
+    return metrics.roc_auc_from_steps(metrics.steps_from_counts(counts, ["dataset"]), ["dataset"])

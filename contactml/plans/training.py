@@ -26,7 +26,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactml.operators import classifiers, experiments, sampling
+from contactml.operators import classifiers, experiments, projection, sampling
 from contactml.operators.experiments import Experiment, measure_scores
 from contactml.operators.tuning import GRIDS, SearchResult, hold_out_search, param_text
 from contactml.plans.contacts import FEATURES, HEADER_FEATURES, KEY, LABEL, SEED, train_rows, usable
@@ -139,6 +139,21 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return classifiers.score(model, test_rows(spark, base_dir), keep=[KEY, LABEL])
 
 
+def scored_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 20 keyed test rows with the tuned forest's score and prediction beside features and label."""
+    path = model_path(spark, base_dir, "forest_leak_free")
+    if not model_exists(spark, path):
+        leak_free_experiment(spark, base_dir)
+    first = projection.preview(test_rows(spark, base_dir), [KEY, *FEATURES, LABEL], n=20, order_by=[KEY])
+    return classifiers.score(load_model(path), first, keep=[KEY, *FEATURES, LABEL]).select(
+        KEY,
+        F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"),
+        F.col(LABEL).cast("double").alias("label"),
+        "score",
+        F.col("prediction").cast("int"),
+    )
+
+
 def model_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the forest with its feature preparation, load it back, and compare test scores."""
     fitted = fit_untuned(spark, base_dir, "forest")
@@ -359,9 +374,8 @@ def extract_then_train(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     classified, layouts = classified_lines(spark, base_dir)
     work = new_work_dir(spark, "extract_then_train")
-    raw_lines.quarantine(classified).write.mode("overwrite").parquet(f"{work}/quarantine")
     extract = raw_lines.extract_named_columns(
-        classified, layouts, MAIN_DATASET, HEADER_FEATURES, LABEL, as_text=True
+        raw_lines.sort_out(classified), layouts, MAIN_DATASET, HEADER_FEATURES, LABEL, as_text=True
     )
     write_table(extract, f"{work}/extract")
     table = read_table(spark, f"{work}/extract")

@@ -49,13 +49,11 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """Read headerless CSV data files into positional columns ``_c0``, ``_c1``, ….
 
     With ``schema`` fields are parsed into it (damaged fields become null).
-    Without it, ``width`` positions are typed by :func:`infer_positional_types`
-    first, an extra pass like Spark's own inference.
+    Without it, :func:`infer_positional_types` first types ``width`` positions, or
+    those of the longest line, in an extra pass like Spark's own inference.
     """
     lines = lines_from_files(spark, path)
     if schema is None:
-        if width is None:
-            raise ValueError("read_raw needs a schema or a width to infer one")
         kinds = infer_positional_types(lines, width).orderBy("position").collect()
         schema = T.StructType(
             [T.StructField(f"_c{r['position']}", TYPE_NAMES[r["type"]]) for r in kinds]

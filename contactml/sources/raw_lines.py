@@ -20,7 +20,7 @@ from contactml.functions.fields import (
     leading_fields_numeric,
     split_fields,
 )
-from contactml.session import new_work_dir
+from contactml.session import new_work_dir, stored
 from contactml.sources.headers import header_check, header_columns
 
 REASONS = ("header", "field_count", "bad_number", "bad_class")
@@ -48,9 +48,7 @@ def dataset_layouts(header_lines: DataFrame, lines: DataFrame, label: str = "cla
         .select("dataset", F.transform(F.slice("cols", 1, F.size("cols") - 1), lambda c: c["name"]).alias("names"))
     )
     check = header_check(header_lines, lines)
-    path = new_work_dir(lines.sparkSession, "layouts")
-    check.join(names, "dataset", "left").write.parquet(path)
-    return lines.sparkSession.read.parquet(path)
+    return stored(check.join(names, "dataset", "left"), "layouts")
 
 
 def classify_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -92,6 +90,20 @@ def quarantine(classified: DataFrame) -> DataFrame:
     )
 
 
+def sort_out(classified: DataFrame) -> DataFrame:
+    """Write valid and quarantined lines in one pass, a folder for each outcome, and read them back.
+
+    :func:`quarantine`, :func:`valid_lines` and the extracts then read only the
+    outcomes that they need. Blank lines are left out.
+    """
+    lines = classified.where(F.col("outcome") != "blank").select(
+        "line_id", "dataset", "data_path", "line_no", "fields", "class", "outcome"
+    )
+    path = new_work_dir(lines.sparkSession, "lines")
+    lines.write.partitionBy("outcome").parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+
+
 def valid_lines(classified: DataFrame) -> DataFrame:
     """Lines that pass every check."""
     return classified.where(F.col("outcome") == "valid")
@@ -126,49 +138,44 @@ def positional_schema(width: int, label_type: T.DataType = T.IntegerType()) -> T
     return T.StructType(fields)
 
 
-def infer_positional_types(lines: DataFrame, width: int) -> DataFrame:
+def infer_positional_types(lines: DataFrame, width: int | None = None) -> DataFrame:
     """Infer the type of each positional field, as a CSV scan with inference would.
 
     For each position the non-empty fields decide: ``int`` when all are
     decimal integers within 32 bits, else ``bigint`` within 64 bits, else
-    ``double`` when all are numbers (or ``NaN``), else ``string``. One
-    projection turns every field into three flags and a single aggregation
-    counts them, so no row is multiplied by the width.
+    ``double`` when all are numbers (or ``NaN``), else ``string``, as where there
+    are none. Each task reduces its fields to one row for each position.
 
-    Returns ``(position, type, n_nonnumeric)``.
+    Returns ``(position, type, n_nonnumeric)`` for the first ``width`` positions,
+    or for those of the longest line.
     """
-    parts = lines.where(F.col("text") != "").select(split_fields(F.col("text")).alias("_f"))
-    fields = parts.select(*[F.try_element_at(F.col("_f"), F.lit(i + 1)).alias(f"f{i}") for i in range(width)])
-    flags = []
-    for i in range(width):
-        raw = F.col(f"f{i}")
-        present = raw.isNotNull() & (raw != "")
-        is_int = is_decimal_integer(raw)
-        numeric = is_number(raw) | (raw == "NaN")
-        flags += [
-            (present & ~(is_int & raw.try_cast("int").isNotNull())).alias(f"not32_{i}"),
-            (present & ~(is_int & raw.try_cast("bigint").isNotNull())).alias(f"not64_{i}"),
-            (present & ~numeric).alias(f"nonnum_{i}"),
-        ]
-    counts = fields.select(*flags).agg(
-        *[F.count_if(F.col(f"{kind}_{i}")).alias(f"{kind}_{i}") for i in range(width) for kind in ("not32", "not64", "nonnum")]
-    )
-    rows = []
-    for i in range(width):
-        kind = (
-            F.when(F.col(f"not32_{i}") == 0, "int")
-            .when(F.col(f"not64_{i}") == 0, "bigint")
-            .when(F.col(f"nonnum_{i}") == 0, "double")
-            .otherwise("string")
-        )
-        rows.append(
-            F.struct(
-                F.lit(i).cast("int").alias("position"),
-                kind.alias("type"),
-                F.col(f"nonnum_{i}").cast("bigint").alias("n_nonnumeric"),
-            )
+    fields = split_fields(F.col("text"))
+    fields = fields if width is None else F.slice(fields, 1, width)
+    raw = F.col("field")
+    present, is_int = raw != "", is_decimal_integer(raw)
+    found = (
+        lines.where(F.col("text") != "")
+        .select(F.posexplode(fields).alias("position", "field"))
+        .groupBy("position")
+        .agg(
+            F.count_if(present).alias("n"),
+            F.count_if(present & is_int & raw.try_cast("int").isNotNull()).alias("n_int"),
+            F.count_if(present & is_int & raw.try_cast("bigint").isNotNull()).alias("n_bigint"),
+            F.count_if(present & (is_number(raw) | (raw == "NaN"))).alias("n_number"),
         )
-    return counts.select(F.inline(F.array(*rows)))
+    )
+    if width is not None:
+        positions = lines.sparkSession.range(width).select(F.col("id").cast("int").alias("position"))
+        found = positions.join(found, "position", "left")
+    n = F.coalesce("n", F.lit(0))
+    kind = (
+        F.when(n == 0, "string")
+        .when(F.col("n_int") == n, "int")
+        .when(F.col("n_bigint") == n, "bigint")
+        .when(F.col("n_number") == n, "double")
+        .otherwise("string")
+    )
+    return found.select("position", kind.alias("type"), (n - F.coalesce("n_number", F.lit(0))).alias("n_nonnumeric"))
 
 
 def extract_named_columns(

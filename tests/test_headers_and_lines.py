@@ -162,10 +162,19 @@ def test_positional_parse_keeps_damaged_lines_with_nulls(spark):
 
 def test_positional_types(spark):
     lines = spark.createDataFrame(
-        [("1,5000000000,1.5,a",), ("2,3,NaN,b",), ("",), ("3",)], "text string"
+        [("1,5000000000,1.5,a,",), ("2,3,NaN,b",), ("",), ("3",)], "text string"
     )
-    out = {r["position"]: (r["type"], r["n_nonnumeric"]) for r in raw_lines.infer_positional_types(lines, 4).collect()}
-    assert out == {0: ("int", 0), 1: ("bigint", 0), 2: ("double", 0), 3: ("string", 2)}
+    types = {0: ("int", 0), 1: ("bigint", 0), 2: ("double", 0), 3: ("string", 2), 4: ("string", 0), 5: ("string", 0)}
+    for width, positions in ((4, range(4)), (6, range(6)), (None, range(5))):
+        rows = raw_lines.infer_positional_types(lines, width).collect()
+        assert {r["position"]: (r["type"], r["n_nonnumeric"]) for r in rows} == {i: types[i] for i in positions}
+
+
+def test_headerless_scan_finds_width_and_types(spark, scratch):
+    _write(os.path.join(scratch, "rows.data"), "1,2.5,a\n2,3\n")
+    out = read_raw(spark, scratch)
+    assert out.dtypes == [("_c0", "int"), ("_c1", "double"), ("_c2", "string")]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 2.5, "a"), (2, 3.0, None)]
 
 
 def test_file_extract_keeps_named_columns_and_writes_csv(spark, scratch):
