@@ -141,12 +141,12 @@ class LanguageParser:
 def labelled_samples(labelled: DataFrame, chars_per_language: int, chars_per_text: int = 2000) -> dict[str, str]:
     """Pieces of labelled texts, at most ``chars_per_language`` characters of each language.
 
-    Rows are taken in the order of a hash of their text. A first pass counts each
-    language's characters, so that the second one only has to sort rows that are
-    likely to be needed.
+    Rows are taken in the order of a hash of their text. A first pass estimates each
+    language's characters in distinct texts, so that the second one only has to sort
+    rows that are likely to be needed, however many copies there are.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", F.substring("text", 1, chars_per_text).alias("piece"), F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("draw"))
-    totals = rows.groupBy("lang").agg(F.sum(F.length("piece")).alias("chars"))
+    totals = rows.groupBy("lang").agg((F.approx_count_distinct("draw") * F.avg(F.length("piece"))).alias("chars"))
     near = rows.join(totals, "lang").where(F.col("draw").cast("double") * F.col("chars") < F.lit(float(1 << 40)) * 4 * (chars_per_language + chars_per_text))
     out: dict[str, list[str]] = {}
     for row in near.select("lang", "piece", "draw").distinct().orderBy("lang", "draw", "piece").toLocalIterator():
