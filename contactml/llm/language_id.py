@@ -147,7 +147,8 @@ def labelled_samples(labelled: DataFrame, chars_per_language: int, chars_per_tex
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", F.substring("text", 1, chars_per_text).alias("piece"), F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("draw"))
     totals = rows.groupBy("lang").agg((F.approx_count_distinct("draw") * F.avg(F.length("piece"))).alias("chars"))
-    near = rows.join(totals, "lang").where(F.col("draw").cast("double") * F.col("chars") < F.lit(float(1 << 40)) * 4 * (chars_per_language + chars_per_text))
+    # One row for each language, as the model itself has.
+    near = rows.join(F.broadcast(totals), "lang").where(F.col("draw").cast("double") * F.col("chars") < F.lit(float(1 << 40)) * 4 * (chars_per_language + chars_per_text))
     out: dict[str, list[str]] = {}
     for row in near.select("lang", "piece", "draw").distinct().orderBy("lang", "draw", "piece").toLocalIterator():
         taken = out.setdefault(row["lang"], [])
