@@ -94,7 +94,7 @@ FROM r QUALIFY row_number() OVER (PARTITION BY run ORDER BY round((tpr + tnr) /
 SCORE_BINS_AGAINST_LABELS_SQL = """
 WITH b AS (SELECT run, CAST(len(list_filter(range(1, 10), lambda i: score >= i / 10)) AS INTEGER) AS bin,
                   count(*) AS n, avg(score) AS mean_score, avg(label) AS positive_share
-           FROM model_scores WHERE score BETWEEN 0 AND 1 AND label IN (0, 1) GROUP BY ALL)
+           FROM model_scores WHERE NOT isnan(score) AND score BETWEEN 0 AND 1 AND label IN (0, 1) GROUP BY ALL)
 SELECT *, sum(n * abs(mean_score - positive_share)) OVER (PARTITION BY run) / sum(n) OVER (PARTITION BY run) AS run_error
 FROM b
 """
