@@ -22,10 +22,13 @@ import re
 from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contactml.llm.bitmaps import build_bitmap, in_bitmap
 from contactml.session import new_work_dir, stored
 
 VERSION = "WARC/1.0\r\n"
@@ -40,13 +43,32 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*parts), _HEX, _BASE32)
 
 
-def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) -> None:
-    """Write one record for each page, below ``path``; smaller payloads are never revisits."""
+def _with_latest(rows: DataFrame, bits: int) -> DataFrame:
+    """Add ``latest``, the largest ``page_id`` with the same payload, where a payload repeats.
+
+    A fixed-size bitmap of repeated digests keeps other pages, and their payloads, out
+    of the join's shuffle. Pages that it lets through by chance find no partner there.
+    """
+    repeated = stored(rows.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1").drop("n"), "archive-repeats")
+    bitmap = rows.sparkSession.sparkContext.broadcast(build_bitmap(repeated.select(F.xxhash64("digest").alias("key")), "key", bits))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(keys: pd.Series) -> pd.Series:
+        return pd.Series(in_bitmap(bitmap.value, keys.to_numpy().view(np.uint64)))
+
+    marked = rows.withColumn("may_repeat", may_repeat(F.xxhash64("digest")))
+    once = marked.where("not may_repeat").withColumn("latest", F.lit(None).cast("long"))
+    return once.unionByName(marked.where("may_repeat").join(repeated, "digest", "left"))
+
+
+def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, bitmap_bits: int = 27) -> None:
+    """Write one record for each page, below ``path``; smaller payloads are never revisits.
+
+    Every task holds a bitmap of ``2 ** bitmap_bits`` bits.
+    """
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ").alias("url"), html.alias("html"))
-    rows = rows.withColumn("digest", payload_digest(F.encode("html", "UTF-8")))
-    latest = rows.groupBy("digest").agg(F.max("page_id").alias("latest"))
-    rows = rows.join(latest, "digest")
+    rows = _with_latest(rows.withColumn("digest", payload_digest(F.encode("html", "UTF-8"))), bitmap_bits)
     revisits = (F.col("page_id") < F.col("latest")) & (F.octet_length("html") >= least_revisit_bytes)
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit(_END))
     block = F.when(revisits, http).otherwise(F.concat(http, "html"))
