@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contactml.operators.projection import col
+from contactml.session import stored
 
 # Score buckets per curve. A group's distinct scores are spread over as many window
 # partitions; callers with very many distinct scores can ask for more.
@@ -87,26 +88,24 @@ def score_steps(
     negatives at that score), ``pos_below``, ``neg_below`` and ``rank_below``
     (positives, negatives and distinct scores strictly below it in its
     group), and the group totals ``tot_pos``, ``tot_neg`` and ``tot_distinct``.
+    The rows are read once: their counts are written to the work folder, and
+    the bucket boundaries are taken from there.
     """
-    used = used_scores(df, score, label)
-    cuts = _score_cuts(used.select(col(score).cast("double").alias("score")), "score", n_buckets)
-    return steps_from_counts(score_counts(used, score, label, by), by, cuts=cuts)
+    return steps_from_counts(stored(score_counts(df, score, label, by), "score_counts"), by, n_buckets)
 
 
 def steps_from_counts(
     counts: DataFrame,
     by: Sequence[str] = (),
     n_buckets: int | None = None,
-    cuts: list[float] | None = None,
 ) -> DataFrame:
     """:func:`score_steps` from counts ``(by…, score, p, n)`` with one row per group and score.
 
-    ``cuts`` are bucket boundaries; by default they are taken from
-    approximate quantiles of the distinct scores in ``counts``.
+    ``counts`` is read twice: the bucket boundaries are approximate quantiles of
+    its distinct scores.
     """
     by = list(by)
-    if cuts is None:
-        cuts = _score_cuts(counts.select("score"), "score", n_buckets)
+    cuts = _score_cuts(counts.select("score"), "score", n_buckets)
     bucketed = Bucketizer(splits=cuts, inputCol="score", outputCol="bucket").transform(counts)
 
     totals = bucketed.groupBy(*by, "bucket").agg(

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contactml.plans.contacts import FEATURES, HEADER_FEATURES, LABEL
+from contactml.operators import metrics
+from contactml.plans.contacts import FEATURES, HEADER_FEATURES, KEY, LABEL
+from contactml.session import stored
 from contactml.sources import headers, raw_lines
 from contactml.sources.tables import load_table
 
@@ -119,6 +121,40 @@ def extract_named_columns(spark: SparkSession, base_dir: str, dataset: str = MAI
     return raw_lines.extract_named_columns(classified, layouts, dataset, HEADER_FEATURES, LABEL, as_text=as_text)
 
 
+def latest_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The extract's columns from the main dataset's valid lines, each file line once in its latest delivery.
+
+    The key is the line's file and number, joined by a colon.
+    """
+    classified, layouts = classified_lines(spark, base_dir)
+    valid = raw_lines.valid_lines(classified).where(F.col("dataset") == MAIN_DATASET)
+    lines = raw_lines.latest_deliveries(valid.select("dataset", "data_path", "line_no", "line_id", "landed_at", "fields", "class", "outcome"))
+    lines = lines.withColumn(KEY, F.concat_ws(":", "data_path", "line_no"))
+    rows = raw_lines.extract_named_columns(lines, layouts, MAIN_DATASET, HEADER_FEATURES, LABEL, keep=[KEY])
+    return rows.withColumnsRenamed(dict(zip(HEADER_FEATURES, FEATURES, strict=True)))
+
+
+def feature_screening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each feature alone separates the classes of its dataset, to choose the columns worth extracting.
+
+    A feature's values are used as scores: their ROC AUC is 0.5 for a useless feature
+    and far from it, on either side, for a strong one.
+    """
+    classified, layouts = classified_lines(spark, base_dir)
+    features = F.slice("fields", F.lit(1), F.size("fields") - 1)
+    values = raw_lines.valid_lines(classified).select("dataset", "class", F.posexplode(features).alias("position", "value"))
+    by = ["dataset", "position"]
+    counts = stored(metrics.score_counts(values.withColumn("value", F.col("value").cast("double")), "value", "class", by), "feature_counts")
+    areas = metrics.roc_auc_from_steps(metrics.steps_from_counts(counts, by), by).where("auc is not null")
+    strongest = Window.partitionBy("dataset").orderBy(F.desc("strength"), "position")
+    return (
+        areas.join(layouts.select("dataset", "names"), "dataset")
+        .withColumn("feature", F.element_at("names", F.col("position") + 1))
+        .withColumn("strength", F.round(F.abs(2 * F.col("auc") - 1), 9))
+        .select(*by, "feature", "auc", "strength", F.row_number().over(strongest).alias("rank"))
+    )
+
+
 def extract_all_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid lines of every sound dataset, the six features matched by name and renamed as in the extract."""
     classified, layouts = classified_lines(spark, base_dir)

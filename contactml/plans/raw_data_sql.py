@@ -161,3 +161,25 @@ MAIN_FEATURE_RANGES_SQL = f"WITH e AS ({MAIN_NAMED_EXTRACT_SQL})\n" + "\nUNION A
     f"SELECT {i} AS position, '{n}' AS feature, min(\"{n}\") AS lo, max(\"{n}\") AS hi FROM e"
     for i, n in enumerate(_HEADER_FEATURES)
 )
+
+FEATURES_RANKED_BY_SEPARATION_SQL = f"""
+WITH {LINE_OUTCOMES_CTE},
+v AS (SELECT dataset, names[t.i] AS feature, CAST(t.i - 1 AS INTEGER) AS position, f[-1] = '1' AS hit, CAST(f[t.i] AS DOUBLE) AS x
+      FROM outcomes, range(1, 200) AS t(i) WHERE outcome = 'valid' AND t.i <= n_names),
+r AS (SELECT *, rank() OVER (PARTITION BY dataset, position ORDER BY x)
+                + (count(*) OVER (PARTITION BY dataset, position, x) - 1) / 2 AS midrank
+      FROM v),
+t AS (SELECT dataset, position, feature, count(*) FILTER (hit) AS p, count(*) FILTER (NOT hit) AS n, sum(midrank) FILTER (hit) AS s
+      FROM r GROUP BY ALL HAVING p > 0 AND n > 0),
+a AS (SELECT dataset, position, feature, (s - p * (p + 1) / 2) / (p * n) AS auc FROM t)
+SELECT *, round(abs(2 * auc - 1), 9) AS strength,
+       CAST(row_number() OVER (PARTITION BY dataset ORDER BY round(abs(2 * auc - 1), 9) DESC, position) AS INTEGER) AS rank
+FROM a
+"""
+
+MAIN_LATEST_LINES_SQL = (
+    f"WITH {LINE_OUTCOMES_CTE}\nSELECT data_path, line_no, line_id, landed_at, "
+    + ", ".join(f"CAST(f[list_position(names, '{n}')] AS DOUBLE) AS {n.lower().replace('-', 'm')}" for n in _HEADER_FEATURES)
+    + """, CAST(f[-1] AS INTEGER) AS class FROM outcomes WHERE outcome = 'valid' AND dataset = 'contact_ir2'
+QUALIFY row_number() OVER (PARTITION BY data_path, line_no ORDER BY landed_at DESC, line_id DESC) = 1"""
+)

@@ -70,6 +70,24 @@ def run_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.rank_by(roc_auc(spark, base_dir).select("run", "auc"), "auc", "run")
 
 
+def run_head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC AUC of every two runs on the pairs that both have scored, under the same label.
+
+    Of a pair that a run scored repeatedly the latest score counts. There are few
+    runs, so a pair has few scores, and the join gives one row for each two of them.
+    """
+    used = metrics.used_scores(_scores(spark, base_dir)).where(F.col("label").isin(0, 1))
+    latest = used.groupBy("run", "pair_id").agg(F.max_by(F.struct("label", "score"), F.struct("scored_at", "score_id")).alias("last"))
+    latest = latest.select("run", "pair_id", "last.*")
+    first, second = (latest.select("pair_id", "label", F.col("run").alias(f"run_{x}"), F.col("score").alias(f"score_{x}")) for x in "ab")
+    shared = first.join(second, ["pair_id", "label"]).where("run_a < run_b")
+    sides = F.explode(F.array(*[F.struct(F.lit(x).alias("side"), F.col(f"score_{x}").alias("score")) for x in "ab"]))
+    scores = shared.select("run_a", "run_b", "label", sides.alias("s")).select("run_a", "run_b", "label", "s.*")
+    areas = metrics.roc_auc(scores, by=["run_a", "run_b", "side"])
+    area = lambda x: F.max(F.when(F.col("side") == x, F.col("auc"))).alias(f"auc_{x}")
+    return areas.groupBy("run_a", "run_b").agg(F.max("n_pos").alias("n_pos"), F.max("n_neg").alias("n_neg"), area("a"), area("b"))
+
+
 def threshold_choice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run's decision threshold with the best balanced accuracy, and that of the usual cut at 0.5."""
     steps = metrics.score_steps(_scores(spark, base_dir).where(F.col("label").isin(0, 1)), by=["run"])

@@ -98,3 +98,23 @@ WITH b AS (SELECT run, CAST(len(list_filter(range(1, 10), lambda i: score >= i /
 SELECT *, sum(n * abs(mean_score - positive_share)) OVER (PARTITION BY run) / sum(n) OVER (PARTITION BY run) AS run_error
 FROM b
 """
+
+RUN_PAIRS_ON_SHARED_ROWS_SQL = """
+WITH u AS (SELECT run, pair_id, label, score FROM model_scores
+           WHERE score IS NOT NULL AND NOT isnan(score) AND label IN (0, 1)
+           QUALIFY row_number() OVER (PARTITION BY run, pair_id ORDER BY scored_at DESC, score_id DESC) = 1),
+s AS (SELECT a.run AS run_a, b.run AS run_b, a.label, a.score AS score_a, b.score AS score_b
+      FROM u a JOIN u b ON a.pair_id = b.pair_id AND a.label = b.label AND a.run < b.run),
+r AS (SELECT *, rank() OVER (PARTITION BY run_a, run_b ORDER BY score_a)
+                + (count(*) OVER (PARTITION BY run_a, run_b, score_a) - 1) / 2 AS rank_a,
+             rank() OVER (PARTITION BY run_a, run_b ORDER BY score_b)
+                + (count(*) OVER (PARTITION BY run_a, run_b, score_b) - 1) / 2 AS rank_b
+      FROM s),
+t AS (SELECT run_a, run_b, count(*) FILTER (label = 1) AS n_pos, count(*) FILTER (label = 0) AS n_neg,
+             sum(rank_a) FILTER (label = 1) AS sum_a, sum(rank_b) FILTER (label = 1) AS sum_b
+      FROM r GROUP BY run_a, run_b)
+SELECT run_a, run_b, n_pos, n_neg,
+       CASE WHEN n_pos * n_neg > 0 THEN (sum_a - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg) END AS auc_a,
+       CASE WHEN n_pos * n_neg > 0 THEN (sum_b - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg) END AS auc_b
+FROM t
+"""

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactml.operators import classifiers, metrics
+from contactml.operators import classifiers, metrics, sampling
 from contactml.operators.features import complete_features
-from contactml.plans.contacts import FEATURES, LABEL
-from contactml.plans.raw_data import extract_all_datasets
+from contactml.plans.contacts import FEATURES, KEY, LABEL, SEED
+from contactml.plans.raw_data import extract_all_datasets, latest_examples
 from contactml.plans.run_metrics import utc_week
-from contactml.plans.training import saved_forest
+from contactml.plans.training import fit_keyed_rows, model_path, saved_forest
 from contactml.session import stored
-from contactml.sources.models import load_model
+from contactml.sources.models import load_model, save_model
 from contactml.sources.tables import load_table
 
 REQUEST_KEY = "request_id"
@@ -77,3 +77,26 @@ def release_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = classifiers.score(model, rows, keep=["dataset", LABEL])
     counts = stored(metrics.score_counts(scored, "score", LABEL, ["dataset"]), "release_counts")
     return metrics.roc_auc_from_steps(metrics.steps_from_counts(counts, ["dataset"]), ["dataset"])
+
+
+def retrain_decision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether a forest trained on newly delivered lines beats the saved one on new test rows.
+
+    Both score the same untouched rows. The better one, or the saved one where neither
+    is better, is kept beside the saved forest for later scoring jobs.
+    """
+    rows = stored(latest_examples(spark, base_dir), "new_examples").withColumn("role", sampling.role_column(KEY, seed=SEED))
+    fitted = fit_keyed_rows(rows, "forest")
+    models = {"saved": load_model(saved_forest(spark, base_dir)), "new": fitted.model}
+    found = {}
+    for name, model in models.items():
+        scored = classifiers.score(model, fitted.test, keep=[LABEL]).withColumn("model", F.lit(name))
+        found |= {r["model"]: (r["n_pos"], r["n_neg"], r["auc"]) for r in metrics.roc_auc(scored, "score", LABEL, ["model"]).collect()}
+    areas = {name: found.get(name, (0, 0, None)) for name in models}
+    saved, new = areas["saved"][2], areas["new"][2]
+    chosen = "new" if new is not None and new > saved else "saved"
+    save_model(models[chosen], model_path(spark, base_dir, "forest_chosen"))
+    return spark.createDataFrame(
+        [(name, *area, name == chosen) for name, area in areas.items()],
+        "model string, n_pos bigint, n_neg bigint, auc double, chosen boolean",
+    )

@@ -75,8 +75,12 @@ class UntunedFit:
 
 
 def fit_untuned(spark: SparkSession, base_dir: str, family: str) -> UntunedFit:
-    """Fit one family with its untuned settings on balanced keyed training rows."""
-    rows = keyed_rows(spark, base_dir)
+    """Fit one family with its untuned settings on balanced keyed training rows of the extract."""
+    return fit_keyed_rows(keyed_rows(spark, base_dir), family)
+
+
+def fit_keyed_rows(rows: DataFrame, family: str) -> UntunedFit:
+    """Fit one family with its untuned settings on rows that have a keyed ``role``."""
     train = rows.where(F.col("role") != "test")
     test = rows.where(F.col("role") == "test").drop("role")
     train_bal = _persist(balanced(train))

@@ -109,6 +109,13 @@ def valid_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == "valid")
 
 
+def latest_deliveries(lines: DataFrame) -> DataFrame:
+    """One row for each line of a data file: its latest delivery, on a tie the one with the highest ``line_id``."""
+    keys = ["data_path", "line_no"]
+    newest = F.max_by(F.struct(*[c for c in lines.columns if c not in keys]), F.struct("landed_at", "line_id"))
+    return lines.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
+
+
 def parse_positional(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Parse each non-blank line's fields by position into ``schema``'s typed columns.
 
@@ -185,8 +192,9 @@ def extract_named_columns(
     names: Sequence[str],
     label: str = "class",
     as_text: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The named feature columns and the label of one dataset's valid lines.
+    """The named feature columns and the label of one dataset's valid lines, after the columns ``keep``.
 
     Fails when the dataset's header is not ``ok`` or lacks one of ``names``.
     Features are doubles, or the raw field text with ``as_text`` (so that a
@@ -206,7 +214,7 @@ def extract_named_columns(
     for name in names:
         value = F.element_at(F.col("fields"), header_names.index(name) + 1)
         cols.append((value if as_text else value.cast("double")).alias(name))
-    return rows.select(*cols, F.col("class").alias(label))
+    return rows.select(*keep, *cols, F.col("class").alias(label))
 
 
 def extract_all_datasets(

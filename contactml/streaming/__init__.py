@@ -8,6 +8,6 @@ each batch to its own folder makes a retried batch overwrite only its own
 output, so a restart never mixes two states.
 """
 
-from contactml.streaming.runner import latest_snapshot, run_snapshots
+from contactml.streaming.runner import append_rows, latest_snapshot, run_snapshots
 
-__all__ = ["latest_snapshot", "run_snapshots"]
+__all__ = ["append_rows", "latest_snapshot", "run_snapshots"]

@@ -50,3 +50,15 @@ def ranges_table(state: DataFrame, names: Sequence[str]) -> DataFrame:
         for i, n in enumerate(names)
     ]
     return state.select(F.inline(F.array(*rows)))
+
+
+def delivered_examples(lines: DataFrame, layouts: DataFrame, dataset: str, names: Sequence[str], aliases: Sequence[str]) -> DataFrame:
+    """Streaming valid lines of one dataset with its named features, to be appended to a table.
+
+    The stream keeps no state. :func:`contactml.sources.raw_lines.latest_deliveries`
+    over the table gives each file line once, whatever the batches and restarts were.
+    """
+    classified = raw_lines.classify_lines(lines, layouts)
+    keep = ["data_path", "line_no", "line_id", "landed_at"]
+    rows = raw_lines.extract_named_columns(classified, layouts, dataset, names, keep=keep)
+    return rows.withColumnsRenamed(dict(zip(names, aliases, strict=True)))

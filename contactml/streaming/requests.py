@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from contactml.operators import classifiers
 from contactml.operators.features import complete_features
@@ -23,18 +22,3 @@ def scored_requests(requests: DataFrame, model: PipelineModel, features, keep=("
     """Streaming scores of complete, not yet seen requests."""
     fresh = requests.where(complete_features(requests, features)).dropDuplicates([REQUEST_KEY])
     return classifiers.score(model, fresh, keep=list(keep))
-
-
-def append_scores(scored: DataFrame, checkpoint: str, output: str, wait: bool = True) -> StreamingQuery:
-    """Append scored rows to ``output`` over everything available now."""
-    query = (
-        scored.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", output)
-        .trigger(availableNow=True)
-        .start()
-    )
-    if wait:
-        query.awaitTermination()
-    return query

@@ -58,3 +58,18 @@ def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
     snaps = spark.read.parquet(output)
     newest = snaps.agg(F.max("batch_id")).collect()[0][0]
     return snaps.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+def append_rows(rows: DataFrame, checkpoint: str, output: str, wait: bool = True) -> StreamingQuery:
+    """Append a stream's rows to ``output`` over everything available now."""
+    query = (
+        rows.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", output)
+        .trigger(availableNow=True)
+        .start()
+    )
+    if wait:
+        query.awaitTermination()
+    return query

@@ -52,6 +52,8 @@ PAIRS = [
     (run_metrics.hard_auc, run_metrics_sql.BALANCED_ACCURACY_PER_RUN_SQL),
     (run_metrics.confusion_counts, run_metrics_sql.PREDICTION_CONFUSION_COUNTS_SQL),
     (run_metrics.run_ranking, run_metrics_sql.RUNS_RANKED_BY_ROC_AUC_SQL),
+    (run_metrics.run_head_to_head, run_metrics_sql.RUN_PAIRS_ON_SHARED_ROWS_SQL),
+    (raw_data.feature_screening, raw_data_sql.FEATURES_RANKED_BY_SEPARATION_SQL),
     (run_metrics.threshold_choice, run_metrics_sql.BEST_THRESHOLD_PER_RUN_SQL),
     (run_metrics.score_calibration, run_metrics_sql.SCORE_BINS_AGAINST_LABELS_SQL),
 ]

@@ -52,6 +52,15 @@ def test_scored_preview_shows_the_first_test_rows(spark, base):
     assert all(len(r["features"]) == 6 and r["prediction"] == int(r["score"] > 0.5) for r in shown)
 
 
+def test_retrain_decision_keeps_the_better_forest(spark, base):
+    rows = {r["model"]: r for r in scoring.retrain_decision(spark, base).collect()}
+    saved, new = rows["saved"], rows["new"]
+    assert len(rows) == 2 and (saved["n_pos"], saved["n_neg"]) == (new["n_pos"], new["n_neg"])
+    assert new["chosen"] == (new["auc"] > saved["auc"]) == (not saved["chosen"])
+    assert min(saved["n_pos"], saved["n_neg"]) < 500 or min(saved["auc"], new["auc"]) >= 0.74
+    load_model(training.model_path(spark, base, "forest_chosen"))
+
+
 def test_saved_model_scores_the_same_in_another_process(spark, base, scratch):
     fitted = training.fit_untuned(spark, base, "forest")
     model, scores = save_model(fitted.model, os.path.join(scratch, "model")), os.path.join(scratch, "scores")

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from contactml.sources import raw_lines
-from contactml.streaming import latest_snapshot, run_snapshots
+from contactml.streaming import append_rows, latest_snapshot, run_snapshots
 from contactml.streaming import lines as line_streams
 from contactml.streaming import requests as request_streams
 from contactml.streaming import scores as score_streams
@@ -44,6 +44,22 @@ def test_line_counts_survive_restart(spark, scratch):
     assert streamed == {(r["dataset"], r["outcome"]): r["count"] for r in batch}
 
 
+def test_streamed_extract_keeps_the_latest_valid_delivery(spark, scratch):
+    # Made-up deliveries of three file lines: re-sent, re-sent damaged, and sent twice at the same time.
+    sent = [(1, 1, "1,2,0", 1), (2, 1, "5,2,1", 2), (3, 2, "3,4,1", 1), (4, 2, "x,4,1", 3), (5, 3, "7,8,0", 2), (6, 3, "8,8,0", 2)]
+    rows = [(i, "toy", "d/toy", n, text, day) for i, n, text, day in sent]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA + ", landed_at int").withColumn("landed_at", F.timestamp_seconds(F.col("landed_at") * 86400))
+    layouts = raw_lines.dataset_layouts(_header(spark), lines)
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    for part in ("line_id in (2, 3, 6)", "line_id in (1, 4, 5)"):
+        lines.where(part).write.mode("append").parquet(landing)
+        examples = line_streams.delivered_examples(read_landing(spark, landing, lines.schema), layouts, "toy", ["b", "a"], ["second", "first"])
+        append_rows(examples, f"{work}/checkpoint", f"{work}/out")
+    found = raw_lines.latest_deliveries(spark.read.parquet(f"{work}/out"))
+    assert found.columns == ["data_path", "line_no", "line_id", "landed_at", "second", "first", "class"]
+    assert sorted((r["line_no"], r["line_id"], r["first"], r["class"]) for r in found.collect()) == [(1, 2, 5.0, 1), (2, 3, 3.0, 1), (3, 6, 8.0, 0)]
+
+
 def test_streamed_auc_equals_batch(spark, scratch):
     # Made-up scored rows for two runs.
     rows = [("a", i / 20, int(i % 3 == 0)) for i in range(20)] + [("b", 0.5, i % 2) for i in range(10)]
@@ -83,7 +99,7 @@ def test_requests_are_scored_once_across_restarts(spark, scratch):
     def run():
         stream = read_landing(spark, landing, reqs.schema)
         scored = request_streams.scored_requests(stream, model, ["f"], keep=["request_id", "client"])
-        request_streams.append_scores(scored, f"{work}/checkpoint", f"{work}/out")
+        append_rows(scored, f"{work}/checkpoint", f"{work}/out")
 
     run()
     reqs.where("request_id = 1").limit(1).write.mode("append").parquet(landing)
