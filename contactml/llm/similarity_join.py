@@ -128,7 +128,8 @@ def _compare(groups: DataFrame, docs: DataFrame, sizes: DataFrame, block_shingle
 def similar_documents(docs: DataFrame, block_shingles: int = 1_000_000) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document."""
     signatures = stored(_signatures(docs), "shingle-signatures")
-    classes = signatures.where("n_shingles > 0").groupBy("key", "check").agg(F.min("doc_id").alias("node"))
+    # Written first, so that the join reads shuffled rows directly: Spark splits a hot class of copies only then.
+    classes = stored(signatures.where("n_shingles > 0").groupBy("key", "check").agg(F.min("doc_id").alias("node")), "shingle-classes")
     named = signatures.join(classes, ["key", "check"], "left")
     members = named.where("doc_id = node")
     links = _compare(_groups(members), docs, members.select("node", "n_shingles").distinct(), block_shingles)
