@@ -9,7 +9,7 @@ least 0.75. Three steps find the links without comparing all documents:
 2. Signature trees. A group's sets get bitmaps; tree nodes hold their OR and AND
    and a range of sizes. Pairs of nodes are followed downwards together and
    dropped when no pair below them can overlap enough. Remaining pairs are
-   decided on the full sets, except when links already connect both documents.
+   decided on the full sets. Pairs that links already connect are left out.
    Large groups are cut into blocks, and each pair of blocks is a task's work.
 3. Components. Links are contracted to the smallest reachable ``doc_id``.
 
@@ -97,7 +97,7 @@ def _compare(groups: DataFrame, docs: DataFrame, sizes: DataFrame, block_shingle
     placed = groups.join(weights, "hub").select("hub", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     placed = placed.select("node", "hub", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    work = placed.join(texts, "node").repartition("hub", "a", "b").sortWithinPartitions("hub", "a", "b")
+    work = placed.join(texts, "node").repartition("hub", "a", "b").sortWithinPartitions("hub", "a", "b", "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts = None, []

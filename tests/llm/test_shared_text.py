@@ -1,6 +1,7 @@
 """Passages, similar documents and benchmark spans against brute force."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -97,6 +98,22 @@ def test_signature_tree_connects_what_comparing_all_pairs_connects():
     overlap = lambda a, b: len(np.intersect1d(sets[a], sets[b]))
     pairs = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * (o := overlap(a, b)) >= 75 * (len(sets[a]) + len(sets[b]) - o)]
     assert groups(link_sets(sets)) == groups(pairs)
+    side = draw.integers(0, 2, len(sets))
+    assert groups(link_sets(sets, side)) == groups([(a, b) for a, b in pairs if side[a] != side[b]])
+
+
+@pytest.mark.parametrize("sides", [1, 2])
+def test_many_short_near_copies_need_little_memory(sides):
+    base = np.arange(1, 17, dtype=np.uint64) << np.uint64(40)
+    alone = [base + np.uint64(7 << 20)]
+    sets = alone + [np.append(base, base[-1] + np.uint64((i + 1) << 20)) for i in range(6000)]
+    tracemalloc.start()
+    links = link_sets(sets, np.arange(len(sets)) % 2 if sides == 2 else None)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == 5999
+    assert {i for pair in links for i in pair} == set(range(1, 6001))
+    assert peak < 150_000_000
 
 
 def test_components_of_chains_and_stars(spark):
