@@ -123,6 +123,16 @@ def test_words_shared_within_a_host_are_not_main_text(spark):
     assert {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()} == dict(enumerate(story))
 
 
+def test_rare_notices_are_found_over_the_whole_of_a_large_host(spark):
+    notice = "This made up notice stands on very few pages"
+    story = [" ".join(f"s{i}w{j}" for j in range(12)) for i in range(1500)]
+    html = [f"<p>{s}</p>" + (f"<div>{notice}</div>" if i % 500 == 0 else "") for i, s in enumerate(story)]
+    rows = [(i, f"http://a.example/{i}", h) for i, h in enumerate(html)]
+    rows += [(1500, "http://a.example/copy", html[0]), (1501, "http://b.example/", html[0])]
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(story)) | {1500: story[0], 1501: f"{story[0]}\n{notice}"}
+
+
 def test_secrets_are_told_from_checksums_and_redacted(spark):
     # The strings are made up for this test and open nothing.
     secret = hashlib.sha1(b"made up").hexdigest()
