@@ -116,6 +116,24 @@ def test_marked_articles(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<div class="content-sidebar-wrap"><article><p>Story</article></div>', "Story"),
+        ('<body class="x"><div class="site has-sidebar"><article>Story</article></div>', "Story"),
+        ('<div class="widget"><form><main>Story</main></form></div><aside><article>Ad</article></aside>', "Story"),
+        ('<article><p class="notice">Note<p>Story<ul><li class="share">Share<li>Item</ul>End</article>', "Story\nItem\nEnd"),
+        ('<article>Story<section class="comments"><article>Nice</article></section>End</article><p>Foot', "Story\nEnd"),
+        ("<html><head><title>T</title><meta charset=utf-8><body><p>Story", "Story"),
+        ("<head><title>T</title>Story", "Story"),
+        ("<table><tr><td class=ad>Buy<td>Story<tr><td>More</table>End", "Story\nMore\nEnd"),
+        ('<div><div class="ad">Buy <b>now</div>Story</div>', "Story"),
+    ],
+)
+def test_only_announced_parts_are_left_out(html, text):
+    assert "\n".join(main_text.page_blocks(html)[0]) == text
+
+
 def test_words_shared_within_a_host_are_not_main_text(spark):
     frame = "<body><div>Home News Sport Weather Travel Contact us today</div><p>{}</p><div>All rights kept by this made up paper</div></body>"
     story = [f"Story {i} tells of the {w} thing" for i, w in enumerate(["new", "old", "odd"])]
