@@ -1,7 +1,8 @@
 """Secrets in texts, found by pattern and confirmed by a random forest.
 
-Long unbroken runs of letters and digits are candidates. Most of them in real text
-are checksums, ids, paths or words. A forest tells them apart by the candidate's
+Candidates are long unbroken runs of letters and digits, every value assigned to a
+credential's name, and passwords in URLs. Most of them in real text are checksums, ids,
+paths, words or code. A forest tells them apart by the candidate's
 length, how often it changes between kinds of characters, how much of it common words
 cover, and the words and path beside it. It learns from labelled findings: a table
 with the columns ``before``, ``candidate``, ``after`` and ``label``.
@@ -21,16 +22,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A run of 16 or more characters with a digit and a letter, and up to 40 characters on each side.
-_CANDIDATE = r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]{0,64}[0-9])(?=[0-9_+/.-]{0,64}[A-Za-z])[A-Za-z0-9_+/.-]{15,}[A-Za-z0-9]={0,2}"
 _SIDE = 40
 _REDACTED = "[secret]"
 # Words that stand beside credentials, and words that stand beside harmless runs.
-_CREDENTIAL = "token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential|client.?key"
+_CREDENTIAL = "token|secret|passw|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i))|bearer|credential|client.?key"
 _HARMLESS = "commit|checksum|sha-?[0-9]|md5|digest|hash|uuid|guid|revision|build|version|etag|example|sample|dummy|placeholder|serial|order|invoice"
+_SIGN = "[\"'`]?\\s{0,3}(?:=>|[:=]{1,2})\\s{0,3}"
+_NAMED = f"(?i:{_CREDENTIAL})[A-Za-z0-9_.-]{{0,32}}{_SIGN}[\"'`]?"
+# What stands between quotes, or else everything up to white space, closing marks or the next URL parameter.
+_VALUE = r"""(?:(?<=")[^"\r\n]+(?=")|(?<=')[^'\r\n]+(?=')|(?<=`)[^`\r\n]+(?=`)|(?![\s"'`]|(?<=[:=])[:=>])(?:(?!&[A-Za-z0-9_.-]{1,64}=|[,;.)\]}>"'`]{1,8}(?:\s|\z))\S)+)"""
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s/:]{0,255}:)[^\s/?#]+(?=@)"
+# A run of 16 or more characters with a digit and a letter.
+_RUN = r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]{0,64}[0-9])(?=[0-9_+/.-]{0,64}[A-Za-z])[A-Za-z0-9_+/.-]{15,}[A-Za-z0-9]={0,2}"
+# The first look behind is quick and spares the second one at most places.
+_CANDIDATE = f"(?:{_URL_PASSWORD}|(?<=[:=>]\\s{{0,3}}[\"'`]?)(?<={_NAMED}){_VALUE}|{_RUN})"
+_LONG = 16
 # Common parts of words in identifiers, paths and prose.
 _DICTIONARY = "example|config|default|version|service|server|client|image|index|page|file|data|user|test|main|home|http|html|json|www|com|org|net|the|and|ing|tion|ment|able|ess|ver|con|pro|pre|lib|src|usr|bin|var|log|tmp|doc"
-FEATURES = ("size", "changes", "digits", "capitals", "dictionary", "credential", "harmless", "assigned", "quoted", "path", "separators")
+FEATURES = ("size", "changes", "digits", "capitals", "dictionary", "credential", "harmless", "assigned", "quoted", "path", "separators", "named", "in_url", "word", "code")
 
 
 def _share(candidate: Column, pattern: str) -> Column:
@@ -53,6 +62,10 @@ def _features(findings: DataFrame) -> DataFrame:
             "quoted": (before.rlike("[\"'`]$") & after.rlike("^[\"'`]")).cast("double"),
             "path": (candidate.rlike("/.*[/.]|[.][a-z]{2,5}$") | before.rlike("[/\\\\][^ ]*$")).cast("double"),
             "separators": _share(candidate, "[_+/=.-]"),
+            "named": F.col("before").rlike(f"{_NAMED}$").cast("double"),
+            "in_url": (before.rlike(":$") & after.rlike("^@")).cast("double"),
+            "word": candidate.rlike("^[A-Z]?[a-z]+$|^[A-Z]+$|^[0-9.]{1,5}$|^[A-Za-z]?[a-z]+( [a-z]+)+$").cast("double"),
+            "code": candidate.rlike(r"^[$<{%\[(]|^[A-Za-z_][A-Za-z_.]*[(\[]|^(?:self|this|os|config|settings|process)[.]").cast("double"),
         }
     )
 
@@ -98,21 +111,40 @@ def seed_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         .when(kind == 10, F.concat(F.lit("mail"), F.col("id").cast("string"), F.lit(".example.com")))
         .otherwise(F.concat(words, F.lit("-"), words, F.lit("-"), (F.col("id") % 100).cast("string")))
     )
-    return number.select(before.alias("before"), candidate.alias("candidate"), F.when(good, F.concat(close, F.lit(" and"))).otherwise(" and").alias("after"), good.cast("int").alias("label"))
+    runs = number.select(before.alias("before"), candidate.alias("candidate"), F.when(good, F.concat(close, F.lit(" and"))).otherwise(" and").alias("after"), good.cast("int").alias("label"))
+    # Short values beside credentials' names and in URLs: passwords, and words or code.
+    name = pick(["password", "api_key", "db_password", "secret", "passwd", "token", "PWD"], 8)
+    stem = pick(["winter", "Summer", "hunter", "Dragon", "coffee", "Monkey", "river", "Falcon"], 9)
+    letters = F.regexp_replace("mixed", "[^A-Za-z]", "")
+    password = (
+        F.when(kind % 4 == 0, F.concat(stem, (F.col("id") % 2500).cast("string"), pick(["", "", "!", "secret", "#x"], 10)))
+        .when(kind % 4 == 1, F.substring(letters, F.lit(1), (F.col("id") % 17 + 8).cast("int")))
+        .when(kind % 4 == 2, F.concat(F.expr("substring(mixed, 1, int(id % 7) + 4)"), pick(["!", "$", "%&", "*", "?"], 11), F.expr("substring(hex, 1, 3)")))
+        .otherwise(F.expr("substring(mixed, 1, int(id % 9) + 7)"))
+    )
+    harmless = pick(["required", "null", "None", "true", "string", "str", "the", "your password", "optional", "getpass()", "os.environ[", "${PASSWORD}", "<password>", "$DB_PASS", "${{ secrets.TOKEN }}", "{{ api_key }}", "%(password)s", "<YOUR_KEY>", "${env.API_KEY}", "$(cat key)", "config.password", "self.token", "get_token(user)", "Enter", "invalid", "8", "forgotten"], 12)
+    in_url = good & (F.col("id") % 5 == 0)
+    short_before = F.when(in_url, F.concat(pick(["postgres", "https", "redis", "mysql"], 13), F.lit("://"), pick(["admin", "app", "", "root"], 14), F.lit(":"))).otherwise(F.concat(name, sign))
+    short_after = F.when(in_url, "@host/db").otherwise(F.concat(close, F.lit(" and")))
+    return runs.union(number.select(short_before, F.when(good, password).otherwise(harmless), short_after, good.cast("int")))
 
 
 def _findings(text: Column) -> Column:
     """All candidates of a text with their places (from 1) and surroundings, in order."""
     nothing = F.struct(F.lit(1).alias("next"), F.expr("cast(array() as array<struct<start: int, before: string, candidate: string, after: string>>)").alias("all"))
-
-    def add(seen: Column, candidate: Column) -> Column:
-        start = F.position(candidate, text, seen["next"])
-        end = start + F.length(candidate)
+    candidates = F.regexp_extract_all(text, F.lit(_CANDIDATE), F.lit(0))
+    # Each candidate with all text since the one before, which tells its place.
+    through = F.regexp_extract_all(text, F.lit(f"(?s)\\G.*?{_CANDIDATE}"), F.lit(0))
+    pairs = F.when(F.size(candidates) > 0, F.zip_with(candidates, through, lambda c, t: F.struct(c.alias("candidate"), F.length(t).alias("step"))))
+
+    def add(seen: Column, pair: Column) -> Column:
+        end = seen["next"] + pair["step"]
+        start = end - F.length(pair["candidate"])
         left = F.greatest(start - _SIDE, F.lit(1))
-        finding = F.struct(start.alias("start"), F.substring(text, left, start - left).alias("before"), candidate.alias("candidate"), F.substring(text, end, F.lit(_SIDE)).alias("after"))
+        finding = F.struct(start.alias("start"), F.substring(text, left, start - left).alias("before"), pair["candidate"].alias("candidate"), F.substring(text, end, F.lit(_SIDE)).alias("after"))
         return F.struct(end.alias("next"), F.concat(seen["all"], F.array(finding)).alias("all"))
 
-    return F.aggregate(F.regexp_extract_all(text, F.lit(_CANDIDATE), F.lit(0)), nothing, add, lambda seen: seen["all"])
+    return F.aggregate(pairs, nothing, add, lambda seen: seen["all"])
 
 
 def _scored(findings: DataFrame, model: PipelineModel, threshold: float) -> DataFrame:
@@ -129,14 +161,24 @@ def find_secrets(docs: DataFrame, model: PipelineModel, threshold: float = 0.5)
 def redact_secrets(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
     """The documents with each secret in ``text`` replaced by a mark; all rows and columns stay.
 
+    Long secrets are replaced wherever the text repeats them, short ones at their places.
     Only rows with candidates are exploded and grouped again.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     suspect = F.coalesce(F.col("row.text").rlike(_CANDIDATE), F.lit(False))
     found = rows.where(suspect).withColumn("row_id", F.monotonically_increasing_id()).select("row_id", "row", F.inline(_findings(F.col("row.text"))))
-    judged = _scored(found, model, threshold).groupBy("row_id").agg(F.first("row").alias("row"), F.collect_set(F.when(F.col("is_secret"), F.col("candidate"))).alias("secrets"))
-    by_length = F.array_sort(F.transform("secrets", lambda s: F.struct((-F.length(s)).alias("n"), s.alias("secret"))))
-    text = F.aggregate(by_length, F.col("row.text"), lambda text, s: F.replace(text, s["secret"], F.lit(_REDACTED)))
+    place = F.when(F.col("is_secret"), F.struct("start", "candidate"))
+    judged = _scored(found, model, threshold).groupBy("row_id").agg(F.first("row").alias("row"), F.array_sort(F.collect_set(place)).alias("secrets"))
+    whole = F.col("row.text")
+
+    def hide(done: Column, s: Column) -> Column:
+        kept = F.substring(whole, done["next"], s["start"] - done["next"])
+        return F.struct((s["start"] + F.length(s["candidate"])).alias("next"), F.concat(done["text"], kept, F.lit(_REDACTED)).alias("text"))
+
+    hidden = F.aggregate("secrets", F.struct(F.lit(1).alias("next"), F.lit("").alias("text")), hide, lambda done: F.concat(done["text"], F.substring(whole, done["next"], F.length(whole))))
+    long = F.filter(F.array_distinct(F.transform("secrets", lambda s: s["candidate"])), lambda s: F.length(s) >= _LONG)
+    by_length = F.array_sort(F.transform(long, lambda s: F.struct((-F.length(s)).alias("n"), s.alias("secret"))))
+    text = F.aggregate(by_length, hidden, lambda text, s: F.replace(text, s["secret"], F.lit(_REDACTED)))
     return rows.where(~suspect).select("row.*").union(judged.select(F.col("row").withField("text", text).alias("row")).select("row.*"))
 
 

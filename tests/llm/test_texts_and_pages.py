@@ -173,6 +173,23 @@ def test_secrets_are_told_from_checksums_and_redacted(spark):
     assert text == {1: 'the token = "[secret]" and more', 2: f"in commit {secret} we changed it", 3: None, 4: "plain words only", 5: 'token = "[secret]" twice token = "[secret]"'}
 
 
+def test_short_and_punctuated_credentials_are_redacted(spark):
+    # All credentials here are made up for this test and open nothing.
+    texts = {
+        'a password = "hunter2secret" here': 'a password = "[secret]" here',
+        'api_key: "qWeRtYuIoPaSdFgHjKlZxCvB"': 'api_key: "[secret]"',
+        "see postgres://admin:Sommer2024@host/db": "see postgres://admin:[secret]@host/db",
+        "PASSWORD=a7$k!Q, then a7": "PASSWORD=[secret], then a7",
+        "password: required": "password: required",
+        "author: Smith wrote it": "author: Smith wrote it",
+        "password = getpass()": "password = getpass()",
+        "pwd=" + "x9!" * 20_000: "pwd=[secret]",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    redacted = secrets.redact_secrets(docs, secrets.train_filter(secrets.seed_findings(spark)))
+    assert [r["text"] for r in redacted.orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_forest_on_held_out_findings(spark):
     labelled = secrets.seed_findings(spark)
     held_out = "crc32(candidate) % 4 = 2"
