@@ -116,10 +116,11 @@ def _union_length(spans: Column) -> Column:
 def drop_contaminated(docs: DataFrame, items: DataFrame, bitmap_bits: int = 24) -> DataFrame:
     """Documents that share no window with any item, with all their columns.
 
-    Rows with the same ``doc_id`` go or stay together, those without one too.
+    Each row is judged by its own text, whatever its ``doc_id`` and with or without one.
     """
-    bad = contamination(docs, items, bitmap_bits).where("n_hit > 0").select(F.col("doc_id").alias("contaminated_id")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["contaminated_id"]), "left_anti")
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    bad = contamination(texts, items, bitmap_bits).where("n_hit > 0").select(F.col("doc_id").alias("contaminated_text")).distinct()
+    return docs.join(bad, F.xxhash64(docs["text"]) == bad["contaminated_text"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -147,6 +147,13 @@ def test_benchmark_spans(spark, docs):
     assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, table).collect()} == clean
 
 
+def test_clean_rows_stay_beside_contaminated_ones_of_the_same_id(spark):
+    leak = " ".join(words(1, 12))
+    docs = spark.createDataFrame([(None, leak), (None, "clean"), (None, None), (1, leak), (1, "clean too")], "doc_id long, text string")
+    kept = decontamination.drop_contaminated(docs, spark.createDataFrame([(1, leak)], "item_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(None, "clean"), (None, None), (1, "clean too")], key=repr)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
