@@ -85,7 +85,8 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Texts that hold one of these are encoded whole, as it may swallow or split what stands beside it.
+        self.specials = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.drops_spaces = self.whole("a b\nc") == self.whole("a  b c")
         self.folds_case = self.whole("A") == self.whole("a")
@@ -129,11 +130,11 @@ class TextEncoder:
         return self._replace(texts, ids, bounds, np.flatnonzero(uneven)) if uneven.any() else (ids, bounds)
 
     def _encode_units(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, before: np.ndarray) -> tuple[list[bytes], list[bool]]:
-        """Ids of words with the space or newline before them, and which words have white space at an edge."""
+        """Ids of words with the space or newline before them, and which words have white space at an edge or a special token."""
         raw, found, odd = data.tobytes(), [], []
         for a, b, kind in zip(start.tolist(), end.tolist(), before.tolist(), strict=True):
             word = (raw[a:b].lower() if self.folds_case else raw[a:b]).decode()
-            odd.append(word[0].isspace() or word[-1].isspace())
+            odd.append(word[0].isspace() or word[-1].isspace() or any(t in word.lower() for t in self.specials))
             found.append(self.spaced[word] if kind == 32 else self.newline + self.bare[word] if kind == 10 else self.bare[word])
         return found, odd
 

@@ -21,7 +21,6 @@ def _path(name):
 
 def _encode(name):
     tokenizer = Tokenizer.from_file(_path(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
