@@ -89,8 +89,10 @@ def contamination(docs: DataFrame, items: DataFrame, bitmap_bits: int = 24) -> D
             for part in slices(batch, "text"):
                 words = split_words(*text_buffers(part.column("text")), _RULE)
                 ids, texts, n, owner = part.column("doc_id"), text_keys(words), words.counts(), words.owners()
-                gone = [pa.nulls(len(n), t) for t in (pa.int64(), pa.int32(), pa.int64(), pa.int64())]
-                yield pa.RecordBatch.from_arrays([ids, signed(texts), pa.array(n), *gone], names)
+                # The document's own row has a window of no words, which no item has; its key spreads such rows over tasks.
+                spread = ids.fill_null(0)
+                none = [pa.nulls(len(n), pa.int64()), pa.array(np.zeros(len(n), np.int32)), spread, spread]
+                yield pa.RecordBatch.from_arrays([ids, signed(texts), pa.array(n), *none], names)
                 for rows, keys in _hits(words, bitmap.value, sizes):
                     who = owner[rows]
                     yield pa.RecordBatch.from_arrays([ids.take(pa.array(who)), signed(texts[who]), pa.array(n[who]), pa.array(rows - words.bounds[who]), *keys], names)
