@@ -146,13 +146,19 @@ def similar_documents(docs: DataFrame, block_shingles: int = 1_000_000) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each component of similar documents: the one with the smallest ``doc_id``.
+    """One row of each group of rows with similar texts: the one with the smallest ``doc_id``.
 
-    Of rows with the same ``doc_id`` one stays; rows without a ``doc_id`` all stay.
+    Rows are told apart by their texts alone: a ``doc_id`` that several texts share keeps
+    them all, and copies go with or without one. Texts without words all stay.
     """
-    known = similar_documents(docs)
-    copies = known.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    known = similar_documents(numbered.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    first = known.join(numbered.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(order).alias("first"))
+    return numbered.join(first.select(F.col("first.row").alias(row)), row, "left_semi").select(*[f"`{c}`" for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
