@@ -16,6 +16,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from contactml.operators.projection import col
 from contactml.session import fixed_layout
 
 LABEL = "label"
+# The column that calibrated pipelines add.
+CALIBRATED = "calibrated"
 _OUTPUTS = {
     "predictionCol": "model_prediction",
     "probabilityCol": "probability",
@@ -110,7 +113,7 @@ def fit(df: DataFrame, names: Sequence[str], label: str, estimator: Estimator) -
 
 
 def score(model, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """Apply a fitted pipeline or model; add ``score`` and ``prediction``.
+    """Apply a fitted pipeline or model; add ``score`` and ``prediction``, and ``calibrated`` if :func:`calibrate` made it.
 
     ``keep`` limits the output to those input columns plus the two new ones;
     by default every input column is kept.
@@ -119,7 +122,24 @@ def score(model, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     scored = out.withColumn("score", vector_to_array(F.col("probability"))[1])
     scored = scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
     columns = list(keep) if keep is not None else [c for c in df.columns if c not in ("score", "prediction")]
-    return scored.select(*[col(c) for c in columns], "score", "prediction")
+    added = [CALIBRATED] if CALIBRATED in out.columns and CALIBRATED not in df.columns else []
+    return scored.select(*[col(c) for c in columns], "score", "prediction", *added)
+
+
+def calibrate(model: PipelineModel, df: DataFrame, label: str) -> PipelineModel:
+    """Add a last step to a fitted pipeline that turns its scores into probabilities to be taken at face value.
+
+    The step is the never-decreasing function of the score that comes closest to the 0/1
+    labels of ``df``, rows that the model has not learned from and whose classes are not
+    balanced. It is straight between neighbouring scores and constant beyond them. Rows
+    are first summed up by score, so what the fit sorts is one row for each distinct score.
+    """
+    scored = model.transform(df.withColumn(LABEL, col(label).cast("double")))
+    steps = scored.groupBy(vector_to_array("probability")[1].alias("score")).agg(F.avg(LABEL).alias(LABEL), F.count("*").cast("double").alias("rows"))
+    curve = IsotonicRegression(featuresCol="score", labelCol=LABEL, weightCol="rows", predictionCol=CALIBRATED).fit(steps)
+    # From here on the score is read from the probability vector, where index 1 stands for class 1.
+    curve.setFeaturesCol("probability").setFeatureIndex(1)
+    return PipelineModel([*model.stages, curve])
 
 
 def fit_forest(df: DataFrame, names: Sequence[str], label: str = "class", **params) -> PipelineModel:

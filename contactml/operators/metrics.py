@@ -1,4 +1,4 @@
-"""Exact and binned ROC and precision-recall areas, hard AUC and confusion counts.
+"""Exact and sketched ROC and precision-recall areas, hard AUC and confusion counts.
 
 Exact areas need, for every distinct score, the number of positives and
 negatives below it: a prefix sum over scores in order. A window over a whole
@@ -180,22 +180,16 @@ def roc_auc(
     score: str = "score",
     label: str = "label",
     by: Sequence[str] = (),
-    num_bins: int = 0,
     n_buckets: int | None = None,
 ) -> DataFrame:
     """ROC AUC of a continuous score per group: ``(by…, n_pos, n_neg, auc)``.
 
     Label 1 is positive and 0 negative; rows with a null or NaN score or a
     null label are not used. ``auc`` is null for a group lacking a class;
-    without ``by`` such input is an error. ``num_bins > 0`` thins the curve
-    to about that many consecutive score groups first, as MLlib's evaluator
-    does by default.
+    without ``by`` such input is an error.
     """
     by = list(by)
-    steps = score_steps(df, score, label, by, n_buckets)
-    if num_bins > 0:
-        return _binned_area(steps, by, num_bins, "roc")
-    return roc_auc_from_steps(steps, by)
+    return roc_auc_from_steps(score_steps(df, score, label, by, n_buckets), by)
 
 
 def roc_auc_from_steps(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -215,7 +209,6 @@ def pr_auc(
     score: str = "score",
     label: str = "label",
     by: Sequence[str] = (),
-    num_bins: int = 0,
     n_buckets: int | None = None,
 ) -> DataFrame:
     """Area under the precision-recall curve per group: ``(by…, auc)``.
@@ -224,49 +217,44 @@ def pr_auc(
     """
     by = list(by)
     steps = score_steps(df, score, label, by, n_buckets)
-    if num_bins > 0:
-        return _binned_area(steps, by, num_bins, "pr").drop("n_pos", "n_neg")
     out = steps.groupBy(*by).agg(
         F.max("tot_pos").alias("n_pos"), F.max("tot_neg").alias("n_neg"), F.sum(_pr_terms()).alias("area")
     )
     return out.select(*by, _guard(F.col("area"), F.col("n_pos"), F.col("n_neg"), not by, "PR AUC").alias("auc"))
 
 
-def _binned_area(steps: DataFrame, by: list[str], num_bins: int, kind: str) -> DataFrame:
-    """Area under a curve thinned to about ``num_bins`` consecutive score groups.
+def sketched_counts(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = (), points: int = 1000, k: int = 4096) -> DataFrame:
+    """Like :func:`score_counts`, but with at most ``points`` scores of each class, from quantile sketches.
 
-    Distinct scores are ranked from the highest down and cut into chunks of
-    ``D // num_bins`` scores (no thinning when that is below 2). Each chunk is
-    one curve point, so the final window runs over at most ``2 * num_bins``
-    rows per group.
+    Each class's scores are summed up in a mergeable sketch, so the rows are read once
+    and no task holds more than a few sketches of fixed size (about 100 KB at ``k`` =
+    4096). Every quantile stands for an equal part of its class.
     """
-    rank_desc = F.col("tot_distinct") - 1 - F.col("rank_below")
-    grouping = F.floor(F.col("tot_distinct") / F.lit(num_bins))
-    chunk = F.when(grouping < 2, rank_desc).otherwise(F.floor(rank_desc / grouping))
-    chunks = steps.groupBy(*by, chunk.cast("bigint").alias("chunk")).agg(
-        F.sum("p").alias("cp"), F.sum("n").alias("cn"), F.max("tot_pos").alias("tot_pos"), F.max("tot_neg").alias("tot_neg")
+    value = col(score).cast("double")
+    shares = F.array(*[F.lit((i + 0.5) / points) for i in range(points)])
+    found = used_scores(df, score, label).groupBy(*[col(b).alias(b) for b in by]).agg(
+        *[F.struct(F.count_if(col(label) == y).alias("rows"), F.kll_sketch_agg_double(F.when(col(label) == y, value), k).alias("sketch")).alias(c) for c, y in (("n", 0), ("p", 1))]
     )
-    upto = Window.partitionBy(*by).orderBy("chunk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    order = Window.partitionBy(*by).orderBy("chunk")
-    pts = chunks.select(
-        *by, "chunk", "tot_pos", "tot_neg", F.sum("cp").over(upto).alias("tp"), F.sum("cn").over(upto).alias("fp")
+    sides = F.explode(F.array(*[F.struct(F.lit(c).alias("side"), F.col(f"{c}.rows"), F.col(f"{c}.sketch")) for c in "np"]))
+    quantiles = found.select(*by, sides.alias("s")).where("s.rows > 0").select(
+        *by, F.col("s.side"), F.col("s.rows"), F.explode(F.kll_sketch_get_quantile_double("s.sketch", shares)).alias("score")
     )
-    if kind == "roc":
-        x = F.try_divide(F.col("fp").cast("double"), F.col("tot_neg"))
-        yv = F.try_divide(F.col("tp").cast("double"), F.col("tot_pos"))
-        pts = pts.select(*by, "chunk", "tot_pos", "tot_neg", x.alias("x"), yv.alias("y"))
-        px = F.coalesce(F.lag("x").over(order), F.lit(0.0))
-        py = F.coalesce(F.lag("y").over(order), F.lit(0.0))
-    else:
-        x = F.try_divide(F.col("tp").cast("double"), F.col("tot_pos"))
-        yv = F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp"))
-        pts = pts.select(*by, "chunk", "tot_pos", "tot_neg", x.alias("x"), yv.alias("y"))
-        px = F.coalesce(F.lag("x").over(order), F.lit(0.0))
-        py = F.coalesce(F.lag("y").over(order), F.col("y"))
-    area = pts.select(*by, "tot_pos", "tot_neg", ((F.col("x") - px) * (F.col("y") + py) / F.lit(2.0)).alias("a"))
-    out = area.groupBy(*by).agg(F.max("tot_pos").alias("n_pos"), F.max("tot_neg").alias("n_neg"), F.sum("a").alias("area"))
-    what = "ROC AUC" if kind == "roc" else "PR AUC"
-    return out.select(*by, "n_pos", "n_neg", _guard(F.col("area"), F.col("n_pos"), F.col("n_neg"), not by, what).alias("auc"))
+    weight = lambda side: F.sum(F.when(F.col("side") == side, F.col("rows") / points).otherwise(0.0)).alias(side)
+    return quantiles.groupBy(*by, "score").agg(weight("p"), weight("n"))
+
+
+def sketched_areas(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
+    """Approximate ROC AUC and precision-recall area per group: ``(by…, n_pos, n_neg, roc_auc, pr_auc)``.
+
+    Both come from :func:`sketched_counts`, so no curve over all scores is built. Areas
+    are null for a group lacking a class.
+    """
+    by = list(by)
+    steps = steps_from_counts(stored(sketched_counts(df, score, label, by), "sketched_counts"), by, n_buckets=1)
+    pos, neg = F.round(F.max("tot_pos")).cast("bigint"), F.round(F.max("tot_neg")).cast("bigint")
+    roc = F.sum(_roc_terms()) / F.max("tot_pos") / F.max("tot_neg")
+    both = (pos > 0) & (neg > 0)
+    return steps.groupBy(*by).agg(pos.alias("n_pos"), neg.alias("n_neg"), F.when(both, roc).alias("roc_auc"), F.when(both, F.sum(_pr_terms())).alias("pr_auc"))
 
 
 def confusion_counts(df: DataFrame, prediction: str = "prediction", label: str = "label", by: Sequence[str] = ()) -> DataFrame:

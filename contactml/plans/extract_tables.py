@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contactml.operators import aggregates, leakage, projection, sampling
 from contactml.operators.features import assemble, min_max_scale
+from contactml.operators.grouped_split import split_groups
 from contactml.plans.contacts import FEATURES, KEY, LABEL, SEED, train_rows, usable
 from contactml.sources.tables import load_table
 
@@ -54,6 +55,12 @@ def split_leak_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return leakage.twin_share(rows, FEATURES)
 
 
+def twin_free_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable rows split about 70/30 so that no test row has the features of a training row."""
+    rows = usable(train_rows(spark, base_dir))
+    return split_groups(rows, FEATURES, {"train": 0.7, "test": 0.3}, SEED).select(KEY, LABEL, "role")
+
+
 def select_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The label and two features, in that order."""
     return projection.select_columns(train_rows(spark, base_dir), [LABEL, "pssm_r1_m4_i", "pssm_central_1_p"])

@@ -142,3 +142,12 @@ KEYED_TEN_PERCENT_SQL = f"SELECT * FROM train_rows WHERE {keyed_draw('sample')}
 KEYED_TRAIN_TEST_ROLES_SQL = f"SELECT pair_id, class, {_SPLIT} AS role FROM train_rows"
 
 KEYED_FIT_VALID_TEST_ROLES_SQL = f"SELECT pair_id, class, {_ROLE} AS role FROM train_rows"
+
+_TWIN_DRAW = keyed_draw("twins", "concat_ws(':', pssm_central_1_p, pssm_r1_3_h, pssm_r1_2_f, pssm_r2_0_g, pssm_r1_m4_i, pssm_r1_2_h)")
+
+ROLES_WITHOUT_TWINS_SQL = f"""
+WITH r AS (SELECT pair_id, class, {_TWIN_DRAW} AS u FROM ({USABLE_ROWS})),
+g AS (SELECT u, count(*) AS n FROM r GROUP BY u),
+c AS (SELECT u, sum(n) OVER (ORDER BY u) - 0.7 * sum(n) OVER () AS over, 0.7 * sum(n) OVER () - sum(n) OVER (ORDER BY u) + n AS under FROM g)
+SELECT pair_id, class, CASE WHEN over < 0 OR (over < under AND under > 0) THEN 'train' ELSE 'test' END AS role FROM r JOIN c USING (u)
+"""

@@ -1,15 +1,14 @@
-"""Jobs over logged model scores: exact and binned areas, confusion counts and rankings."""
+"""Jobs over logged model scores: exact and sketched areas, confusion counts and rankings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contactml.operators import metrics
+from contactml.operators import auc_inference, metrics
+from contactml.session import stored
 from contactml.sources.tables import load_table
 
-BINS = 1000
-
 
 def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table(spark, base_dir, "model_scores")
@@ -26,13 +25,13 @@ def pr_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def binned_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """ROC AUC of each run from a curve thinned to about 1000 score groups."""
-    return metrics.roc_auc(_scores(spark, base_dir), "score", "label", by=["run"], num_bins=BINS)
+    """ROC AUC of each run from quantile sketches of its scores, read once."""
+    return metrics.sketched_areas(_scores(spark, base_dir), by=["run"]).select("run", "n_pos", "n_neg", F.col("roc_auc").alias("auc"))
 
 
 def binned_pr_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Precision-recall area of each run from a curve thinned to about 1000 score groups."""
-    return metrics.pr_auc(_scores(spark, base_dir), "score", "label", by=["run"], num_bins=BINS)
+    """Precision-recall area of each run from quantile sketches of its scores, read once."""
+    return metrics.sketched_areas(_scores(spark, base_dir), by=["run"]).select("run", F.col("pr_auc").alias("auc"))
 
 
 def _utc_day(ts: str) -> F.Column:
@@ -70,8 +69,8 @@ def run_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.rank_by(roc_auc(spark, base_dir).select("run", "auc"), "auc", "run")
 
 
-def run_head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
-    """ROC AUC of every two runs on the pairs that both have scored, under the same label.
+def _shared_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``run_a, run_b, label, score_a, score_b`` of each pair that both runs scored under the same label.
 
     Of a pair that a run scored repeatedly the latest score counts. There are few
     runs, so a pair has few scores, and the join gives one row for each two of them.
@@ -80,7 +79,12 @@ def run_head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = used.groupBy("run", "pair_id").agg(F.max_by(F.struct("label", "score"), F.struct("scored_at", "score_id")).alias("last"))
     latest = latest.select("run", "pair_id", "last.*")
     first, second = (latest.select("pair_id", "label", F.col("run").alias(f"run_{x}"), F.col("score").alias(f"score_{x}")) for x in "ab")
-    shared = first.join(second, ["pair_id", "label"]).where("run_a < run_b")
+    return first.join(second, ["pair_id", "label"]).where("run_a < run_b")
+
+
+def run_head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC AUC of every two runs on the pairs that both have scored, under the same label."""
+    shared = _shared_pairs(spark, base_dir)
     sides = F.explode(F.array(*[F.struct(F.lit(x).alias("side"), F.col(f"score_{x}").alias("score")) for x in "ab"]))
     scores = shared.select("run_a", "run_b", "label", sides.alias("s")).select("run_a", "run_b", "label", "s.*")
     areas = metrics.roc_auc(scores, by=["run_a", "run_b", "side"])
@@ -88,6 +92,12 @@ def run_head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
     return areas.groupBy("run_a", "run_b").agg(F.max("n_pos").alias("n_pos"), F.max("n_neg").alias("n_neg"), area("a"), area("b"))
 
 
+def run_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every two runs differ in ROC AUC on the pairs that both have scored, or only by chance."""
+    shared = stored(_shared_pairs(spark, base_dir).select("run_a", "run_b", "label", "score_a", "score_b"), "shared-pairs")
+    return auc_inference.auc_differences(shared, ["run_a", "run_b"])
+
+
 def threshold_choice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run's decision threshold with the best balanced accuracy, and that of the usual cut at 0.5."""
     steps = metrics.score_steps(_scores(spark, base_dir).where(F.col("label").isin(0, 1)), by=["run"])

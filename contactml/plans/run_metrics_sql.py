@@ -99,12 +99,14 @@ SELECT *, sum(n * abs(mean_score - positive_share)) OVER (PARTITION BY run) / su
 FROM b
 """
 
-RUN_PAIRS_ON_SHARED_ROWS_SQL = """
+_SHARED = """
 WITH u AS (SELECT run, pair_id, label, score FROM model_scores
            WHERE score IS NOT NULL AND NOT isnan(score) AND label IN (0, 1)
            QUALIFY row_number() OVER (PARTITION BY run, pair_id ORDER BY scored_at DESC, score_id DESC) = 1),
 s AS (SELECT a.run AS run_a, b.run AS run_b, a.label, a.score AS score_a, b.score AS score_b
-      FROM u a JOIN u b ON a.pair_id = b.pair_id AND a.label = b.label AND a.run < b.run),
+      FROM u a JOIN u b ON a.pair_id = b.pair_id AND a.label = b.label AND a.run < b.run)"""
+
+RUN_PAIRS_ON_SHARED_ROWS_SQL = f"""{_SHARED},
 r AS (SELECT *, rank() OVER (PARTITION BY run_a, run_b ORDER BY score_a)
                 + (count(*) OVER (PARTITION BY run_a, run_b, score_a) - 1) / 2 AS rank_a,
              rank() OVER (PARTITION BY run_a, run_b ORDER BY score_b)
@@ -118,3 +120,24 @@ SELECT run_a, run_b, n_pos, n_neg,
        CASE WHEN n_pos * n_neg > 0 THEN (sum_b - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg) END AS auc_b
 FROM t
 """
+
+
+def _placement(score: str) -> str:
+    """Share of the other class's pairs that score on the right side; equal scores count one half."""
+    upto = f"OVER (PARTITION BY run_a, run_b ORDER BY {score})"
+    equal = f"OVER (PARTITION BY run_a, run_b, {score})"
+    whole = "OVER (PARTITION BY run_a, run_b)"
+    return f"""CASE WHEN label = 1 THEN (sum(1 - label) {upto} - sum(1 - label) {equal} / 2) / sum(1 - label) {whole}
+                    ELSE 1 - (sum(label) {upto} - sum(label) {equal} / 2) / sum(label) {whole} END"""
+
+
+RUN_PAIRS_THAT_DIFFER_SQL = f"""{_SHARED},
+d AS (SELECT run_a, run_b, label, {_placement("score_a")} - {_placement("score_b")} AS d FROM s),
+t AS (SELECT run_a, run_b, count(*) FILTER (label = 1) AS n_pos, count(*) FILTER (label = 0) AS n_neg,
+             avg(d) FILTER (label = 1) AS diff,
+             sqrt(var_samp(d) FILTER (label = 1) / n_pos + var_samp(d) FILTER (label = 0) / n_neg) AS se
+      FROM d GROUP BY run_a, run_b),
+k AS (SELECT run_a, run_b, n_pos, n_neg, CASE WHEN least(n_pos, n_neg) > 1 THEN diff END AS diff,
+             CASE WHEN least(n_pos, n_neg) > 1 THEN se END AS se FROM t)
+SELECT *, diff - 1.96 * se AS low, diff + 1.96 * se AS high, abs(diff) > 1.96 * se AND abs(diff) > 1e-9 AS differs FROM k
+"""

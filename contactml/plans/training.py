@@ -201,6 +201,22 @@ def keyed_experiment(spark: SparkSession, base_dir: str, family: str, metric: st
     return experiments.experiment(rows, FEATURES, LABEL, [family], key=KEY, metric=metric, seed=SEED)[0]
 
 
+def calibrated_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test rows with the forest's score and the probability of contact that it stands for.
+
+    The forest learns from balanced fit rows, which inflates its scores; the validation
+    rows, whose classes are as frequent as in the extract, calibrate them. Forest and
+    calibration are saved as one model.
+    """
+    splits = experiments.keyed_splits(train_rows(spark, base_dir), FEATURES, LABEL, KEY, SEED)
+    try:
+        model = classifiers.fit(splits.fit, FEATURES, LABEL, classifiers.forest(**UNTUNED["forest"]))
+        path = save_model(classifiers.calibrate(model, splits.valid, LABEL), model_path(spark, base_dir, "forest_calibrated"))
+    finally:
+        splits.release()
+    return classifiers.score(load_model(path), test_rows(spark, base_dir), keep=[KEY, LABEL]).drop("prediction")
+
+
 def balance_first_experiment(
     rows: DataFrame,
     family: str,

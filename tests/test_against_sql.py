@@ -53,6 +53,8 @@ PAIRS = [
     (run_metrics.confusion_counts, run_metrics_sql.PREDICTION_CONFUSION_COUNTS_SQL),
     (run_metrics.run_ranking, run_metrics_sql.RUNS_RANKED_BY_ROC_AUC_SQL),
     (run_metrics.run_head_to_head, run_metrics_sql.RUN_PAIRS_ON_SHARED_ROWS_SQL),
+    (run_metrics.run_differences, run_metrics_sql.RUN_PAIRS_THAT_DIFFER_SQL),
+    (extract_tables.twin_free_split, extract_tables_sql.ROLES_WITHOUT_TWINS_SQL),
     (raw_data.feature_screening, raw_data_sql.FEATURES_RANKED_BY_SEPARATION_SQL),
     (run_metrics.threshold_choice, run_metrics_sql.BEST_THRESHOLD_PER_RUN_SQL),
     (run_metrics.score_calibration, run_metrics_sql.SCORE_BINS_AGAINST_LABELS_SQL),
@@ -69,7 +71,7 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
 
 
 @pytest.mark.parametrize("job", [run_metrics.binned_roc_auc, run_metrics.binned_pr_auc])
-def test_binned_areas_are_within_one_percent(spark, data_root, job):
+def test_sketched_areas_are_within_one_percent(spark, data_root, job):
     base = os.path.join(data_root, "sf0.01")
     exact_job = run_metrics.roc_auc if job is run_metrics.binned_roc_auc else run_metrics.pr_auc
     exact = {r["run"]: r["auc"] for r in exact_job(spark, base).collect()}

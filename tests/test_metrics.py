@@ -74,15 +74,15 @@ def test_rows_without_score_or_label_are_ignored(spark):
     assert r["auc"] == pytest.approx(0.78125)
 
 
-def test_binned_area_is_close(spark):
+def test_sketched_areas_are_close(spark):
     rng = random.Random(3)
     rows = [(rng.random(), int(rng.random() < 0.4)) for _ in range(5000)]
     df = spark.createDataFrame(rows, "score double, label int")
     exact = _one(metrics.roc_auc(df))
-    binned = _one(metrics.roc_auc(df, num_bins=100))
-    assert binned == pytest.approx(exact, rel=0.01)
+    sketched = metrics.sketched_areas(df).collect()[0]
+    assert sketched["roc_auc"] == pytest.approx(exact, rel=0.01)
     exact_pr = _one(metrics.pr_auc(df))
-    assert _one(metrics.pr_auc(df, num_bins=100)) == pytest.approx(exact_pr, rel=0.01)
+    assert sketched["pr_auc"] == pytest.approx(exact_pr, rel=0.01)
 
 
 def test_confusion_counts_sum_to_used_rows(hand):
