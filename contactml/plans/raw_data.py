@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactml.operators import metrics
 from contactml.plans.contacts import FEATURES, HEADER_FEATURES, KEY, LABEL
-from contactml.session import stored
+from contactml.session import new_work_dir, stored, work_root
 from contactml.sources import headers, raw_lines
-from contactml.sources.tables import load_table
+from contactml.sources.tables import load_table, table_version
 
 # The dataset whose lines the training extract is taken from.
 MAIN_DATASET = "contact_ir2"
@@ -28,6 +29,35 @@ def classified_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Dat
     return raw_lines.classify_lines(lines, layouts), layouts
 
 
+def _judged_index(spark: SparkSession, base_dir: str) -> str:
+    return f"{work_root(spark)}/judged-lines/{table_version(spark, base_dir, 'header_lines', 'pair_lines')}"
+
+
+def judge_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Judge every raw line, write the lines by outcome beside their layouts, and note where.
+
+    The note is written last and names the state of the tables, so that extracts find
+    whole results only, and none of lines that have changed since.
+    """
+    classified, layouts = classified_lines(spark, base_dir)
+    path = new_work_dir(spark, "lines")
+    lines = raw_lines.sort_out(classified, f"{path}/lines")
+    layouts.write.parquet(f"{path}/layouts")
+    spark.createDataFrame([(path,)], "path string").write.mode("append").parquet(_judged_index(spark, base_dir))
+    return lines, layouts
+
+
+def judged_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Lines and layouts that :func:`judge_lines` wrote for the present tables; it runs only where there are none."""
+    try:
+        path = spark.read.schema("path string").parquet(_judged_index(spark, base_dir)).agg(F.min("path")).collect()[0][0]
+    except AnalysisException:
+        path = None
+    if path is None:
+        return judge_lines(spark, base_dir)
+    return raw_lines.read_sorted(spark, f"{path}/lines"), spark.read.parquet(f"{path}/layouts")
+
+
 def header_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each dataset's ordered column names: features, then ``class``."""
     header_lines, _ = _tables(spark, base_dir)
@@ -41,9 +71,8 @@ def header_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines that cannot become examples, with reasons; they are written beside the valid lines and read back."""
-    classified, _ = classified_lines(spark, base_dir)
-    return raw_lines.quarantine(raw_lines.sort_out(classified))
+    """Lines that cannot become examples, with reasons; they are written beside the valid lines, which extracts read."""
+    return raw_lines.quarantine(judge_lines(spark, base_dir)[0])
 
 
 def quarantine_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,12 +142,12 @@ def raw_csv_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_named_columns(spark: SparkSession, base_dir: str, dataset: str = MAIN_DATASET, as_text: bool = False) -> DataFrame:
-    """The six named features and the class of one dataset's valid lines.
+    """The six named features and the class of one dataset's valid lines, as the quarantine job wrote them.
 
     Fails when the dataset's header is not sound.
     """
-    classified, layouts = classified_lines(spark, base_dir)
-    return raw_lines.extract_named_columns(classified, layouts, dataset, HEADER_FEATURES, LABEL, as_text=as_text)
+    lines, layouts = judged_lines(spark, base_dir)
+    return raw_lines.extract_named_columns(lines, layouts, dataset, HEADER_FEATURES, LABEL, as_text=as_text)
 
 
 def latest_examples(spark: SparkSession, base_dir: str) -> DataFrame:

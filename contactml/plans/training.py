@@ -16,7 +16,6 @@ draw.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,17 +24,22 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contactml.operators import classifiers, experiments, projection, sampling
 from contactml.operators.experiments import Experiment, measure_scores
+from contactml.operators.features import SCALED, fit_scaler
 from contactml.operators.tuning import GRIDS, SearchResult, hold_out_search, param_text
 from contactml.plans.contacts import FEATURES, HEADER_FEATURES, KEY, LABEL, SEED, train_rows, usable
-from contactml.plans.raw_data import MAIN_DATASET, classified_lines
+from contactml.plans.raw_data import MAIN_DATASET, judge_lines
 from contactml.session import new_work_dir, work_root
 from contactml.sources import raw_lines
-from contactml.sources.csv_io import read_table, write_table
+from contactml.sources.csv_io import read_table, write_features, write_table
 from contactml.sources.models import load_model, model_exists, save_model
+from contactml.sources.tables import table_version
 
+# The tables that hold headers and raw lines.
+RAW_TABLES = ("header_lines", "pair_lines")
 # Settings of the untuned models.
 UNTUNED = {
     "forest": {"num_trees": 10, "impurity": "gini"},
@@ -47,10 +51,12 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def model_path(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Where the job saves model ``name`` trained on the tables in ``base_dir``."""
-    digest = hashlib.md5(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/models/{name}-{digest}"
+def model_path(spark: SparkSession, base_dir: str, name: str, tables: Sequence[str] = ("train_rows",)) -> str:
+    """Where the job saves model ``name`` trained on the present state of ``tables``.
+
+    Once a table changes the path is another one, so a job never meets a model of older rows.
+    """
+    return f"{work_root(spark)}/models/{name}-{table_version(spark, base_dir, *tables)}"
 
 
 # ---------------------------------------------------------------- keyed protocol
@@ -371,16 +377,13 @@ def seeded_balance_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scaled_feature_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable rows, min-max scaled, written as a flat CSV table and read back."""
-    from contactml.operators.features import SCALED, fit_scaler
-    from contactml.sources.csv_io import flatten_vector
-
     rows = usable(train_rows(spark, base_dir))
     scaled = fit_scaler(rows, FEATURES).transform(rows).withColumn("label", F.col(LABEL).cast("double"))
     names = [f"scaled_{n}" for n in FEATURES]
-    flat = flatten_vector(scaled, SCALED, names, keep=[KEY], tail=["label"])
     path = model_path(spark, base_dir, "scaled_features").replace("/models/", "/exports/")
-    write_table(flat, path)
-    return read_table(spark, path, schema=flat.schema)
+    write_features(scaled, path, SCALED, names, keep=[KEY], tail=["label"])
+    kept = [T.StructField(KEY, rows.schema[KEY].dataType), *[T.StructField(n, T.DoubleType()) for n in [*names, "label"]]]
+    return read_table(spark, path, schema=T.StructType(kept))
 
 
 # ---------------------------------------------------------------- end to end
@@ -390,15 +393,12 @@ def extract_then_train(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw lines to a tuned forest: check headers, quarantine bad lines, write and reread the extract, tune.
 
     The extract keeps the data's own number text, so reading it back with
-    type inference gives the column types the data implies.
+    type inference gives the column types the data implies. The model lies at
+    ``model_path(…, "forest_extract", RAW_TABLES)``, with class counts and scored rows beside it.
     """
-    classified, layouts = classified_lines(spark, base_dir)
-    work = new_work_dir(spark, "extract_then_train")
-    extract = raw_lines.extract_named_columns(
-        raw_lines.sort_out(classified), layouts, MAIN_DATASET, HEADER_FEATURES, LABEL, as_text=True
-    )
-    write_table(extract, f"{work}/extract")
-    table = read_table(spark, f"{work}/extract")
-    run = balance_first_experiment(table, "forest", names=HEADER_FEATURES)
-    return forest_report(spark, _save_run(run, f"{work}/model"))
-
+    lines, layouts = judge_lines(spark, base_dir)
+    extract = raw_lines.extract_named_columns(lines, layouts, MAIN_DATASET, HEADER_FEATURES, LABEL, as_text=True)
+    path = f"{new_work_dir(spark, 'extract_then_train')}/extract"
+    write_table(extract, path)
+    run = balance_first_experiment(read_table(spark, path), "forest", names=HEADER_FEATURES)
+    return forest_report(spark, _save_run(run, model_path(spark, base_dir, "forest_extract", RAW_TABLES)))

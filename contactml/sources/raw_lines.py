@@ -20,6 +20,7 @@ from contactml.functions.fields import (
     leading_fields_numeric,
     split_fields,
 )
+from contactml.operators.projection import with_names
 from contactml.session import new_work_dir, stored
 from contactml.sources.headers import header_check, header_columns
 
@@ -90,18 +91,22 @@ def quarantine(classified: DataFrame) -> DataFrame:
     )
 
 
-def sort_out(classified: DataFrame) -> DataFrame:
-    """Write valid and quarantined lines in one pass, a folder for each outcome, and read them back.
+def sort_out(classified: DataFrame, path: str | None = None) -> DataFrame:
+    """Write valid and quarantined lines to ``path`` in one pass, a folder for each outcome, and read them back.
 
     :func:`quarantine`, :func:`valid_lines` and the extracts then read only the
     outcomes that they need. Blank lines are left out.
     """
-    lines = classified.where(F.col("outcome") != "blank").select(
-        "line_id", "dataset", "data_path", "line_no", "fields", "class", "outcome"
-    )
-    path = new_work_dir(lines.sparkSession, "lines")
-    lines.write.partitionBy("outcome").parquet(path)
-    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+    spark = classified.sparkSession
+    path = path or new_work_dir(spark, "lines")
+    columns = [c for c in ("line_id", "dataset", "data_path", "line_no", "landed_at", "text", "class", "outcome") if c in classified.columns]
+    classified.where(F.col("outcome") != "blank").select(*columns).write.partitionBy("outcome").parquet(path)
+    return read_sorted(spark, path)
+
+
+def read_sorted(spark: SparkSession, path: str) -> DataFrame:
+    """Lines that :func:`sort_out` wrote to ``path``, with their fields."""
+    return spark.read.parquet(path).withColumn("fields", split_fields(F.col("text")))
 
 
 def valid_lines(classified: DataFrame) -> DataFrame:
@@ -210,11 +215,9 @@ def extract_named_columns(
     if missing:
         raise ValueError(f"dataset {dataset!r} header lacks columns {missing}")
     rows = valid_lines(classified).where(F.col("dataset") == dataset)
-    cols = []
-    for name in names:
-        value = F.element_at(F.col("fields"), header_names.index(name) + 1)
-        cols.append((value if as_text else value.cast("double")).alias(name))
-    return rows.select(*keep, *cols, F.col("class").alias(label))
+    values = [F.element_at(F.col("fields"), header_names.index(name) + 1) for name in names]
+    picked = rows.select(*keep, *[v if as_text else v.cast("double") for v in values], "class")
+    return with_names(picked, [*keep, *names, label])
 
 
 def extract_all_datasets(
