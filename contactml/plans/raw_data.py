@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contactml.functions.fields import split_fields
 from contactml.operators import metrics
+from contactml.operators.selection import rank_features
 from contactml.plans.contacts import FEATURES, HEADER_FEATURES, KEY, LABEL
 from contactml.session import new_work_dir, stored, work_root
 from contactml.sources import headers, raw_lines
@@ -150,19 +154,47 @@ def extract_named_columns(spark: SparkSession, base_dir: str, dataset: str = MAI
     return raw_lines.extract_named_columns(lines, layouts, dataset, HEADER_FEATURES, LABEL, as_text=as_text)
 
 
-def latest_examples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The extract's columns from the main dataset's valid lines, each file line once in its latest delivery.
+def _latest_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The main dataset's valid lines, each file line once in its latest delivery, and the layouts.
 
     The key is the line's file and number, joined by a colon.
     """
-    classified, layouts = classified_lines(spark, base_dir)
-    valid = raw_lines.valid_lines(classified).where(F.col("dataset") == MAIN_DATASET)
-    lines = raw_lines.latest_deliveries(valid.select("dataset", "data_path", "line_no", "line_id", "landed_at", "fields", "class", "outcome"))
-    lines = lines.withColumn(KEY, F.concat_ws(":", "data_path", "line_no"))
-    rows = raw_lines.extract_named_columns(lines, layouts, MAIN_DATASET, HEADER_FEATURES, LABEL, keep=[KEY])
+    judged, layouts = judged_lines(spark, base_dir)
+    valid = raw_lines.valid_lines(judged).where(F.col("dataset") == MAIN_DATASET)
+    lines = raw_lines.latest_deliveries(valid.select("dataset", "data_path", "line_no", "line_id", "landed_at", "text", "class", "outcome"))
+    return lines.withColumn("fields", split_fields(F.col("text"))).withColumn(KEY, F.concat_ws(":", "data_path", "line_no")), layouts
+
+
+def latest_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The extract's columns from the latest delivery of each of the main dataset's valid lines, with a key for each line."""
+    rows = raw_lines.extract_named_columns(*_latest_lines(spark, base_dir), MAIN_DATASET, HEADER_FEATURES, LABEL, keep=[KEY])
     return rows.withColumnsRenamed(dict(zip(HEADER_FEATURES, FEATURES, strict=True)))
 
 
+def latest_wide_examples(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
+    """Like :func:`latest_examples`, but with every feature of the header, named as in :func:`header_examples`."""
+    return header_examples(*_latest_lines(spark, base_dir), keep=[KEY])
+
+
+def header_examples(lines: DataFrame, layouts: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """The main dataset's valid lines with every feature of its header, named ``f0``, ``f1``, …, and the header's names."""
+    known = layouts.where((F.col("dataset") == MAIN_DATASET) & (F.col("status") == "ok")).select("names").collect()
+    names = list(known[0]["names"]) if known else []
+    valid = raw_lines.valid_lines(lines).where(F.col("dataset") == MAIN_DATASET)
+    features = [F.element_at("fields", i + 1).cast("double").alias(f"f{i}") for i in range(len(names))]
+    return valid.select(*keep, *features, F.col("class").alias(LABEL)), names
+
+
+def feature_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All features of the main dataset's header, ranked by what each adds to those before it."""
+    rows, names = header_examples(*judged_lines(spark, base_dir))
+    ranked = rank_features(rows, [f"f{i}" for i in range(len(names))], LABEL) if names else []
+    return spark.createDataFrame(
+        [(r.rank, r.position, names[r.position], r.relevance, r.redundancy, r.score) for r in ranked],
+        "rank int, position int, feature string, relevance double, redundancy double, score double",
+    )
+
+
 def feature_screening(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well each feature alone separates the classes of its dataset, to choose the columns worth extracting.
 

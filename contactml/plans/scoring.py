@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from contactml.operators import classifiers, metrics, sampling
 from contactml.operators.features import complete_features
-from contactml.plans.contacts import FEATURES, KEY, LABEL, SEED
-from contactml.plans.raw_data import extract_all_datasets, latest_examples
+from contactml.operators.selection import rank_features
+from contactml.plans.contacts import FEATURES, HEADER_FEATURES, KEY, LABEL, SEED, train_rows, usable
+from contactml.plans.raw_data import extract_all_datasets, latest_examples, latest_wide_examples
 from contactml.plans.run_metrics import utc_week
-from contactml.plans.training import fit_keyed_rows, model_path, saved_forest
+from contactml.plans.training import RAW_TABLES, balanced, fit_keyed_rows, model_path, saved_forest
 from contactml.session import stored
 from contactml.sources.models import load_model, save_model
 from contactml.sources.tables import load_table
@@ -100,3 +101,61 @@ def retrain_decision(spark: SparkSession, base_dir: str) -> DataFrame:
         [(name, *area, name == chosen) for name, area in areas.items()],
         "model string, n_pos bigint, n_neg bigint, auc double, chosen boolean",
     )
+
+
+def request_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each client's feature values are from those that the saved forest has learned from.
+
+    Per client and feature: requests, the share without a value, the share outside the
+    training range, and the largest distance between the cumulative shares of the
+    client's and the training values. That distance is reached at one of the values, and
+    both shares are known there once all values are sorted together.
+    """
+    requests = load_table(spark, base_dir, "score_requests").dropDuplicates([REQUEST_KEY])
+    values = lambda df: df.select(*(["client"] if "client" in df.columns else []), F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in FEATURES])))
+    sent = stored(values(requests).groupBy("client", "feature", "value").agg(F.count("*").alias("n")), "request-values")
+    learned = stored(values(usable(train_rows(spark, base_dir))).groupBy("feature", "value").agg(F.count("*").alias("n")), "training-values")
+    clients = sent.groupBy("client", "feature").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("missing"))
+    # Positives stand for the client's values, negatives for the training values.
+    known = sent.where("value is not null").select("client", "feature", F.col("value").alias("score"), F.col("n").alias("p"), F.lit(0).cast("long").alias("n"))
+    against = clients.select("client", "feature").join(learned, "feature")
+    against = against.select("client", "feature", F.col("value").alias("score"), F.lit(0).cast("long").alias("p"), "n")
+    both = stored(known.union(against).groupBy("client", "feature", "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n")), "drift-values")
+    steps = metrics.steps_from_counts(both, ["client", "feature"]).where("tot_pos > 0 and tot_neg > 0")
+    upto = lambda below, own, total: (F.col(below) + F.col(own)) / F.col(total)
+    outside = (F.col("neg_below") + F.col("n") == 0) | (F.col("neg_below") == F.col("tot_neg"))
+    found = steps.groupBy("client", "feature").agg(
+        (F.sum(F.when(outside, F.col("p")).otherwise(0)) / F.max("tot_pos")).alias("outside_share"),
+        F.max(F.abs(upto("pos_below", "p", "tot_pos") - upto("neg_below", "n", "tot_neg"))).alias("distance"),
+    )
+    shares = clients.select("client", "feature", "n", (F.col("missing") / F.col("n")).alias("null_share"))
+    return shares.join(found, ["client", "feature"], "left")
+
+
+def feature_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six features chosen anew from all in the header, against the six that the extract has now.
+
+    Features are ranked on training examples only, a forest is fit on each set, and both
+    score the same untouched test examples. The better set is written as an extract.
+    """
+    rows, names = latest_wide_examples(spark, base_dir)
+    rows = stored(rows, "wide-examples").withColumn("role", sampling.role_column(KEY, seed=SEED))
+    columns = [f"f{i}" for i in range(len(names))]
+    ranked = rank_features(rows.where("role <> 'test'"), columns, LABEL)
+    sets = {"current": [columns[names.index(h)] for h in HEADER_FEATURES], "selected": [r.feature for r in ranked[: len(HEADER_FEATURES)]]}
+    train, test = balanced(rows.where("role <> 'test'")), rows.where("role = 'test'")
+    found = {}
+    for name, features in sets.items():
+        model = classifiers.fit(train, features, LABEL, classifiers.forest())
+        scored = classifiers.score(model, test, keep=[LABEL]).withColumn("set", F.lit(name))
+        found[name] = metrics.roc_auc(scored, "score", LABEL, ["set"]).collect()
+    area = {name: r[0]["auc"] if r else None for name, r in found.items()}
+    chosen = "selected" if None not in area.values() and area["selected"] > area["current"] else "current"
+    header = {name: [names[columns.index(f)] for f in features] for name, features in sets.items()}
+    extract = rows.select(KEY, *[F.col(f).alias(h) for f, h in zip(sets[chosen], header[chosen], strict=True)], LABEL)
+    extract.write.mode("overwrite").parquet(model_path(spark, base_dir, "chosen_features", RAW_TABLES).replace("/models/", "/extracts/"))
+    n_test = test.count()
+    return spark.createDataFrame(
+        [(name, header[name], n_test, area[name], name == chosen) for name in sets],
+        "feature_set string, features array<string>, n_test bigint, test_auc double, chosen boolean",
+    )

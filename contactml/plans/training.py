@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contactml.operators import classifiers, experiments, projection, sampling
+from contactml.operators import classifiers, experiments, metrics, permutation, projection, sampling
 from contactml.operators.experiments import Experiment, measure_scores
 from contactml.operators.features import SCALED, fit_scaler
 from contactml.operators.tuning import GRIDS, SearchResult, hold_out_search, param_text
@@ -149,6 +149,39 @@ def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return classifiers.score(model, test_rows(spark, base_dir), keep=[KEY, LABEL])
 
 
+def permutation_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much ROC AUC the saved forest loses on the test rows when one feature's values are shuffled."""
+    model = load_model(saved_forest(spark, base_dir))
+    return permutation.permutation_importance(model, test_rows(spark, base_dir), FEATURES, LABEL, KEY, SEED)
+
+
+def balancing_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The forest fit on undersampled, on weighted and on all training rows as they are, each measured on the test rows.
+
+    Weights give each class the same total, spread evenly over its rows.
+    """
+    rows = _persist(keyed_rows(spark, base_dir))
+    try:
+        train, test = rows.where(F.col("role") != "test"), rows.where(F.col("role") == "test")
+        sizes = sampling.class_sizes(train, LABEL)
+        weight = F.when(F.col(LABEL) == 1, sizes[0] / max(sizes[1], 1)).otherwise(1.0)
+        forest = classifiers.forest(**UNTUNED["forest"])
+        fits = {
+            "undersampled": (balanced(train), forest),
+            "weighted": (train.withColumn("weight", weight), forest.copy({forest.weightCol: "weight"})),
+            "none": (train, forest),
+        }
+        out = []
+        for method, (data, estimator) in fits.items():
+            scored = _persist(classifiers.score(classifiers.fit(data, FEATURES, LABEL, estimator), test, keep=[LABEL]))
+            area, hard = metrics.roc_auc(scored, "score", LABEL).collect()[0], metrics.hard_auc(scored, "prediction", LABEL).collect()[0]
+            out.append((method, data.count(), area["n_pos"] + area["n_neg"], area["auc"], hard["tpr"], hard["tnr"]))
+            scored.unpersist()
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(out, "method string, n_train bigint, n_test bigint, test_auc double, tpr double, tnr double")
+
+
 def scored_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first 20 keyed test rows with the tuned forest's score and prediction beside features and label."""
     path = model_path(spark, base_dir, "forest_leak_free")

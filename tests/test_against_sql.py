@@ -11,6 +11,8 @@ from contactml.plans import (
     raw_data_sql,
     run_metrics,
     run_metrics_sql,
+    scoring,
+    scoring_sql,
     training,
 )
 from tests.compare import assert_same
@@ -53,6 +55,7 @@ PAIRS = [
     (run_metrics.confusion_counts, run_metrics_sql.PREDICTION_CONFUSION_COUNTS_SQL),
     (run_metrics.run_ranking, run_metrics_sql.RUNS_RANKED_BY_ROC_AUC_SQL),
     (run_metrics.run_head_to_head, run_metrics_sql.RUN_PAIRS_ON_SHARED_ROWS_SQL),
+    (scoring.request_feature_drift, scoring_sql.REQUEST_VALUES_AGAINST_TRAINING_SQL),
     (run_metrics.run_differences, run_metrics_sql.RUN_PAIRS_THAT_DIFFER_SQL),
     (extract_tables.twin_free_split, extract_tables_sql.ROLES_WITHOUT_TWINS_SQL),
     (raw_data.feature_screening, raw_data_sql.FEATURES_RANKED_BY_SEPARATION_SQL),
