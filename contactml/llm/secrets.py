@@ -1,16 +1,19 @@
 """Secrets in texts, found by pattern and confirmed by a random forest.
 
-Candidates are long unbroken runs of letters and digits, every value assigned to a
-credential's name, and passwords in URLs. Most of them in real text are checksums, ids,
+Candidates are private key blocks, long unbroken runs of letters and digits, every value
+assigned to a credential's name, and passwords in URLs and commands. Most of them in real text are checksums, ids,
 paths, words or code. A forest tells them apart by the candidate's
 length, how often it changes between kinds of characters, how much of it common words
-cover, and the words and path beside it. It learns from labelled findings: a table
+cover, whether it has the form of a known kind of token, and the words and path beside it. It learns from labelled findings: a table
 with the columns ``before``, ``candidate``, ``after`` and ``label``.
 
 Everything runs as DataFrame functions inside the JVM. Null and empty texts have no
 findings. A candidate that occurs twice in a text gives two findings. Repeated rows
 are scanned one by one, and an empty table gives an empty result. Other columns are
-kept by ``redact_secrets``, whatever their names, and not read by ``find_secrets``.
+kept by ``redact_secrets``, whatever their names, and not read by ``find_secrets``. The
+time for a text grows in proportion to its length and its candidates, give or take the
+square root of their number. A run counts as a candidate if it has a letter and a digit
+among its first 65 characters; a key block may have up to 20,000.
 """
 
 from __future__ import annotations
@@ -26,20 +29,26 @@ _SIDE = 40
 _REDACTED = "[secret]"
 # Words that stand beside credentials, and words that stand beside harmless runs.
 _CREDENTIAL = "token|secret|passw|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i))|bearer|credential|client.?key"
-_HARMLESS = "commit|checksum|sha-?[0-9]|md5|digest|hash|uuid|guid|revision|build|version|etag|example|sample|dummy|placeholder|serial|order|invoice"
+_HARMLESS = "commit|checksum|sha-?[0-9]|md5|digest|hash|uuid|guid|revision|build|version|etag|example|sample|dummy|placeholder|serial|order|invoice|part|item|model|sku|article"
 _SIGN = "[\"'`]?\\s{0,3}(?:=>|[:=]{1,2})\\s{0,3}"
 _NAMED = f"(?i:{_CREDENTIAL})[A-Za-z0-9_.-]{{0,32}}{_SIGN}[\"'`]?"
 # What stands between quotes, or else everything up to white space, closing marks or the next URL parameter.
 _VALUE = r"""(?:(?<=")[^"\r\n]+(?=")|(?<=')[^'\r\n]+(?=')|(?<=`)[^`\r\n]+(?=`)|(?![\s"'`]|(?<=[:=])[:=>])(?:(?!&[A-Za-z0-9_.-]{1,64}=|[,;.)\]}>"'`]{1,8}(?:\s|\z))\S)+)"""
 _URL_PASSWORD = r"(?<=:)(?<=://[^\s/:]{0,255}:)[^\s/?#]+(?=@)"
+_FLAG_PASSWORD = r"(?<=\s-p)(?<=(?:mysql|mysqldump|mysqladmin|mariadb)[^\r\n]{0,100}\s-p)[^\s-]\S*"
+_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[\s\S]{1,20000}?-----END [A-Z ]{0,40}PRIVATE KEY-----"
+# How tokens of widely used services begin, and private keys.
+_KNOWN_FORM = r"^(?:-----BEGIN |xox[a-z]-|gh[opsu]_|github_pat_|glpat-|AKIA[0-9A-Z]|ASIA[0-9A-Z]|AIza|[rs]k_live_|[rs]k_test_|sk-|SG[.]|hf_|npm_|eyJ[A-Za-z0-9_-]{8})"
 # A run of 16 or more characters with a digit and a letter.
 _RUN = r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]{0,64}[0-9])(?=[0-9_+/.-]{0,64}[A-Za-z])[A-Za-z0-9_+/.-]{15,}[A-Za-z0-9]={0,2}"
-# The first look behind is quick and spares the second one at most places.
-_CANDIDATE = f"(?:{_URL_PASSWORD}|(?<=[:=>]\\s{{0,3}}[\"'`]?)(?<={_NAMED}){_VALUE}|{_RUN})"
+# The first looks behind are quick and spare the last one at most places.
+_CANDIDATE = f"(?:{_KEY_BLOCK}|{_URL_PASSWORD}|{_FLAG_PASSWORD}|(?<=[:=>\\s\"'`])(?<=[:=>]\\s{{0,3}}[\"'`]?)(?<={_NAMED}){_VALUE}|{_RUN})"
 _LONG = 16
+# Candidates whose lengths are added up together.
+_BLOCK = 256
 # Common parts of words in identifiers, paths and prose.
 _DICTIONARY = "example|config|default|version|service|server|client|image|index|page|file|data|user|test|main|home|http|html|json|www|com|org|net|the|and|ing|tion|ment|able|ess|ver|con|pro|pre|lib|src|usr|bin|var|log|tmp|doc"
-FEATURES = ("size", "changes", "digits", "capitals", "dictionary", "credential", "harmless", "assigned", "quoted", "path", "separators", "named", "in_url", "word", "code")
+FEATURES = ("size", "changes", "digits", "capitals", "dictionary", "credential", "harmless", "assigned", "quoted", "path", "separators", "named", "in_url", "word", "code", "known_form", "flag", "address")
 
 
 def _share(candidate: Column, pattern: str) -> Column:
@@ -65,6 +74,9 @@ def _features(findings: DataFrame) -> DataFrame:
             "named": F.col("before").rlike(f"{_NAMED}$").cast("double"),
             "in_url": (before.rlike(":$") & after.rlike("^@")).cast("double"),
             "word": candidate.rlike("^[A-Z]?[a-z]+$|^[A-Z]+$|^[0-9.]{1,5}$|^[A-Za-z]?[a-z]+( [a-z]+)+$").cast("double"),
+            "known_form": candidate.rlike(_KNOWN_FORM).cast("double"),
+            "address": (~before.rlike(":$") & after.rlike("^@")).cast("double"),
+            "flag": F.col("before").rlike("\\s-p$").cast("double"),
             "code": candidate.rlike(r"^[$<{%\[(]|^[A-Za-z_][A-Za-z_.]*[(\[]|^(?:self|this|os|config|settings|process)[.]").cast("double"),
         }
     )
@@ -126,25 +138,60 @@ def seed_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     in_url = good & (F.col("id") % 5 == 0)
     short_before = F.when(in_url, F.concat(pick(["postgres", "https", "redis", "mysql"], 13), F.lit("://"), pick(["admin", "app", "", "root"], 14), F.lit(":"))).otherwise(F.concat(name, sign))
     short_after = F.when(in_url, "@host/db").otherwise(F.concat(close, F.lit(" and")))
-    return runs.union(number.select(short_before, F.when(good, password).otherwise(harmless), short_after, good.cast("int")))
+    short = number.select(short_before, F.when(good, password).otherwise(harmless), short_after, good.cast("int"))
+    # Tokens of known forms and passwords in commands need no name beside them; part numbers and mail addresses look alike but are harmless.
+    prefix = pick(["xoxb-", "ghp_", "glpat-", "AKIA", "AIza", "sk_live_", "hf_", "npm_", "-----BEGIN PRIVATE KEY-----"], 15)
+    flagged = F.col("id") % 4 == 0
+    known = F.when(flagged, password).otherwise(F.concat(prefix, F.substring(F.regexp_replace("mixed", "[+/=]", "a"), 1, 30)))
+    plain = pick(["slack: ", "use ", "with ", "", "key ", "deploy: "], 16)
+    number_text = F.upper(F.concat_ws("-", *[F.substring("hex", at, 4) for at in (1, 5, 9, 13)]))
+    address = F.col("id") % 2 == 1
+    form = number.where("id % 3 = 0").select(
+        F.when(good, F.when(flagged, pick(["mysql -u root -p", "mysqldump -h db -p"], 17)).otherwise(plain)).otherwise(pick(["part ", "part number ", "item: ", "model ", "SKU ", "see "], 18)),
+        F.when(good, known).when(address, F.concat(words, words, F.lit("."), (F.col("id") % 100).cast("string"))).otherwise(number_text),
+        F.when(~good & address, "@mail.example.com").otherwise(" and"),
+        good.cast("int"),
+    )
+    return runs.union(short).union(form)
+
 
+def _parts(text: Column) -> Column:
+    """Each candidate of a text, in order, with the text since the one before and the text after."""
+    pattern = F.lit(f"(?s)\\G(.*?)({_CANDIDATE})(?=(.{{0,{_SIDE}}}))")
+    gap, candidate, after = (F.regexp_extract_all(text, pattern, F.lit(i)) for i in (1, 2, 3))
+    return F.arrays_zip(gap.alias("gap"), candidate.alias("candidate"), after.alias("after"))
 
-def _findings(text: Column) -> Column:
-    """All candidates of a text with their places (from 1) and surroundings, in order."""
-    nothing = F.struct(F.lit(1).alias("next"), F.expr("cast(array() as array<struct<start: int, before: string, candidate: string, after: string>>)").alias("all"))
-    candidates = F.regexp_extract_all(text, F.lit(_CANDIDATE), F.lit(0))
-    # Each candidate with all text since the one before, which tells its place.
-    through = F.regexp_extract_all(text, F.lit(f"(?s)\\G.*?{_CANDIDATE}"), F.lit(0))
-    pairs = F.when(F.size(candidates) > 0, F.zip_with(candidates, through, lambda c, t: F.struct(c.alias("candidate"), F.length(t).alias("step"))))
 
-    def add(seen: Column, pair: Column) -> Column:
-        end = seen["next"] + pair["step"]
-        start = end - F.length(pair["candidate"])
-        left = F.greatest(start - _SIDE, F.lit(1))
-        finding = F.struct(start.alias("start"), F.substring(text, left, start - left).alias("before"), pair["candidate"].alias("candidate"), F.substring(text, end, F.lit(_SIDE)).alias("after"))
-        return F.struct(end.alias("next"), F.concat(seen["all"], F.array(finding)).alias("all"))
+def _findings(docs: DataFrame, key: str) -> DataFrame:
+    """``key``, ``place`` (from 0), ``start`` (from 1), ``before``, ``candidate`` and ``after`` of every candidate.
 
-    return F.aggregate(pairs, nothing, add, lambda seen: seen["all"])
+    ``before`` reaches back to the candidate before the last one at most. Starts are sums
+    of lengths: whole blocks are added up first, so that no start needs all parts before it.
+    """
+    size = lambda part: F.length(part["gap"]) + F.length(part["candidate"])
+    rows = docs.where(F.col("text").rlike(_CANDIDATE)).select(key, _parts(F.col("text")).alias("parts"))
+    rows = rows.withColumn("sizes", F.transform("parts", size))
+    add = lambda total, n: total + n
+    blocks = F.sequence(F.lit(0), F.floor((F.size("sizes") - 1) / _BLOCK).cast("int"))
+    sums = F.transform(blocks, lambda b: F.aggregate(F.slice("sizes", b * _BLOCK + 1, F.lit(_BLOCK)), F.lit(0), add))
+    rows = rows.where("size(parts) > 0").withColumn("sums", sums)
+    offsets = F.aggregate("sums", F.array(F.lit(0)), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+    rows = rows.withColumn("offsets", offsets)
+
+    def finding(part: Column, i: Column) -> Column:
+        block = F.floor(i / _BLOCK).cast("int")
+        earlier = F.aggregate(F.slice("sizes", block * _BLOCK + 1, i - block * _BLOCK), F.get("offsets", block), add)
+        text = lambda at: F.coalesce(F.concat(F.get("parts", at)["gap"], F.get("parts", at)["candidate"]), F.lit(""))
+        before = F.concat(F.right(text(i - 2), F.lit(_SIDE)), F.right(text(i - 1), F.lit(_SIDE)), part["gap"])
+        return F.struct(
+            i.alias("place"),
+            (earlier + F.length(part["gap"]) + 1).alias("start"),
+            F.right(before, F.lit(_SIDE)).alias("before"),
+            part["candidate"].alias("candidate"),
+            part["after"].alias("after"),
+        )
+
+    return rows.select(key, F.inline(F.transform("parts", finding)))
 
 
 def _scored(findings: DataFrame, model: PipelineModel, threshold: float) -> DataFrame:
@@ -154,32 +201,47 @@ def _scored(findings: DataFrame, model: PipelineModel, threshold: float) -> Data
 
 def find_secrets(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
     """Every candidate: ``doc_id``, place, length, digest, score and whether it is a secret."""
-    found = docs.select(F.col("doc_id").cast("long"), F.inline(_findings(F.col("text"))))
+    found = _findings(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     return _scored(found, model, threshold).select("doc_id", "start", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret")
 
 
+def _hidden_places(texts: DataFrame, model: PipelineModel, threshold: float) -> DataFrame:
+    """For each text with secrets, by key: which of its candidates to hide, in order, and its long secrets."""
+    judged = _scored(_findings(texts, "text_key"), model, threshold)
+    # A long secret is hidden wherever the text has it as a candidate, short ones at their places.
+    known = judged.groupBy("text_key", "candidate").agg(F.max("is_secret").alias("anywhere"), F.collect_set(F.struct("place", "is_secret")).alias("places"))
+    repeated = F.col("anywhere") & (F.length("candidate") >= _LONG)
+    each = known.select("text_key", F.when(repeated, F.col("candidate")).alias("long"), repeated.alias("repeated"), F.explode("places").alias("at"))
+    hide = F.col("at.is_secret") | F.col("repeated")
+    by_text = each.groupBy("text_key").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("at.place").alias("place"), hide.alias("hide")))).alias("hidden"), F.collect_set("long").alias("long"), F.max(hide).alias("some")
+    )
+    return by_text.where("some").drop("some")
+
+
 def redact_secrets(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
     """The documents with each secret in ``text`` replaced by a mark; all rows and columns stay.
 
     Long secrets are replaced wherever the text repeats them, short ones at their places.
-    Only rows with candidates are exploded and grouped again.
+    Texts are judged by themselves, without the other columns, and only those with
+    candidates are joined with what was found.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     suspect = F.coalesce(F.col("row.text").rlike(_CANDIDATE), F.lit(False))
-    found = rows.where(suspect).withColumn("row_id", F.monotonically_increasing_id()).select("row_id", "row", F.inline(_findings(F.col("row.text"))))
-    place = F.when(F.col("is_secret"), F.struct("start", "candidate"))
-    judged = _scored(found, model, threshold).groupBy("row_id").agg(F.first("row").alias("row"), F.array_sort(F.collect_set(place)).alias("secrets"))
+    suspects = rows.where(suspect).withColumn("text_key", F.xxhash64("row.text"))
+    hidden = _hidden_places(suspects.select("text_key", F.col("row.text").alias("text")), model, threshold)
+    joined = suspects.join(hidden, "text_key", "left")
     whole = F.col("row.text")
-
-    def hide(done: Column, s: Column) -> Column:
-        kept = F.substring(whole, done["next"], s["start"] - done["next"])
-        return F.struct((s["start"] + F.length(s["candidate"])).alias("next"), F.concat(done["text"], kept, F.lit(_REDACTED)).alias("text"))
-
-    hidden = F.aggregate("secrets", F.struct(F.lit(1).alias("next"), F.lit("").alias("text")), hide, lambda done: F.concat(done["text"], F.substring(whole, done["next"], F.length(whole))))
-    long = F.filter(F.array_distinct(F.transform("secrets", lambda s: s["candidate"])), lambda s: F.length(s) >= _LONG)
-    by_length = F.array_sort(F.transform(long, lambda s: F.struct((-F.length(s)).alias("n"), s.alias("secret"))))
-    text = F.aggregate(by_length, hidden, lambda text, s: F.replace(text, s["secret"], F.lit(_REDACTED)))
-    return rows.where(~suspect).select("row.*").union(judged.select(F.col("row").withField("text", text).alias("row")).select("row.*"))
+    joined = joined.withColumn("parts", F.when(F.col("hidden").isNotNull(), _parts(whole)))
+    show = lambda part, i: F.concat(part["gap"], F.when(F.get("hidden", i)["hide"], _REDACTED).otherwise(part["candidate"]))
+    read = F.aggregate("parts", F.lit(0), lambda n, part: n + F.length(part["gap"]) + F.length(part["candidate"]))
+    text = F.concat(F.array_join(F.transform("parts", show), ""), F.substring(whole, read + 1, F.length(whole)))
+    joined = joined.withColumn("text", text)
+    # What is left of them stands inside longer runs.
+    left = F.array_intersect(F.regexp_extract_all("text", F.lit(f"[A-Za-z0-9]{{{_LONG},}}"), F.lit(0)), F.col("long"))
+    text = F.aggregate(left, F.col("text"), lambda done, secret: F.replace(done, secret, F.lit(_REDACTED)))
+    changed = F.when(F.col("hidden").isNotNull(), F.col("row").withField("text", text)).otherwise(F.col("row"))
+    return rows.where(~suspect).select("row.*").union(joined.select(changed.alias("row")).select("row.*"))
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
