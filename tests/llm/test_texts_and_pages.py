@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -134,6 +135,28 @@ def test_only_announced_parts_are_left_out(html, text):
     assert "\n".join(main_text.page_blocks(html)[0]) == text
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<main><article><p>The long story of the day.</p></article><article class="comment"><p>Nice!</p></article></main>', "The long story of the day."),
+        ('<article><p>Story told at length here.</p><article class="comment">I agree.</article><p>End.</p></article>', "Story told at length here.\nEnd."),
+        ("<article><p>The long story of the day, told in full.</p></article><article><a>Next</a></article>", "The long story of the day, told in full."),
+        ('<article>Look up <span class="search">this</span> word</article>', "Look up this word"),
+        ('<article><p class="related">All there is.</p></article>', "All there is."),
+        ("<article>if a < b then <b>c</b></article>", "if a < b then c"),
+    ],
+)
+def test_only_the_article_and_all_of_it(html, text):
+    assert "\n".join(main_text.page_blocks(html)[0]) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<!", "<b x='", "< "])
+def test_damaged_pages_are_read_once(part):
+    began = time.time()
+    main_text.page_blocks(part * (1_000_000 // len(part)))
+    assert time.time() - began < 10
+
+
 def test_words_shared_within_a_host_are_not_main_text(spark):
     frame = "<body><div>Home News Sport Weather Travel Contact us today</div><p>{}</p><div>All rights kept by this made up paper</div></body>"
     story = [f"Story {i} tells of the {w} thing" for i, w in enumerate(["new", "old", "odd"])]
