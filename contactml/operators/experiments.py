@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from contactml.operators import classifiers, metrics, sampling
 from contactml.operators.features import usable_rows
-from contactml.operators.tuning import GRIDS, SearchResult, prepare, search_prepared
+from contactml.operators.tuning import GRIDS, SearchResult, prepare, scaled_rows, search_prepared
 
 
 @dataclass
@@ -126,10 +126,24 @@ def measure_scores(scored: DataFrame, label: str) -> tuple:
     return roc["n_pos"] + roc["n_neg"], roc["auc"], hard["auc"]
 
 
-def refit_and_test(splits: Splits, names: Sequence[str], label: str, search: SearchResult, test_metric: str) -> Experiment:
-    """Refit the best candidate on the balanced training rows and measure it on the test rows."""
+def refit_and_test(
+    splits: Splits,
+    names: Sequence[str],
+    label: str,
+    search: SearchResult,
+    test_metric: str,
+    scaled: tuple[PipelineModel, DataFrame] | None = None,
+) -> Experiment:
+    """Refit the best candidate on the balanced training rows and measure it on the test rows.
+
+    ``scaled`` holds those rows as :func:`contactml.operators.tuning.scaled_rows` prepares them, where several refits share them.
+    """
     est = classifiers.estimator_for(search.family, len(names), **search.best_params)
-    model = classifiers.fit(splits.train, names, label, est)
+    if scaled is None:
+        model = classifiers.fit(splits.train, names, label, est)
+    else:
+        scaler, rows = scaled
+        model = PipelineModel([*scaler.stages, est.fit(rows)])
     n_test, roc, hard = measure_scores(classifiers.score(model, splits.test, keep=[label]), label)
     value = roc if test_metric == "roc_auc" else hard
     return Experiment(search.family, search, model, test_metric, value, n_test, hard, roc)
@@ -146,15 +160,16 @@ def run_families(
     """Search each family on shared prepared fit/validation rows, then refit and test each winner.
 
     ``metric`` is one metric for all families or a mapping family → metric.
-    The families run at the same time on one cached copy of the rows.
+    The families run at the same time on one cached copy of the rows, and so do their refits.
     """
     prepared = prepare(splits.fit, splits.valid, names, label)
+    scaled = scaled_rows(splits.train, names, label) if len(families) > 1 else None
 
     def one(family: str) -> Experiment:
         m = metric[family] if isinstance(metric, dict) else metric
         grid = (grids or {}).get(family, GRIDS[family])
         search = search_prepared(prepared, family, grid, m)
-        return refit_and_test(splits, names, label, search, m)
+        return refit_and_test(splits, names, label, search, m, scaled)
 
     try:
         if len(families) > 1:
@@ -163,6 +178,8 @@ def run_families(
         return [one(f) for f in families]
     finally:
         prepared.release()
+        if scaled is not None:
+            scaled[1].unpersist()
 
 
 def experiment(

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,11 +105,16 @@ class Prepared:
         self.valid.unpersist()
 
 
+def scaled_rows(df: DataFrame, names: Sequence[str], label: str) -> tuple[PipelineModel, DataFrame]:
+    """The scaler fitted on ``df``, and its rows as cached ``(scaled vector, label)``, ready for several fits."""
+    rows = fixed_layout(with_label(df, label))
+    scaler = fit_scaler(rows, names)
+    return scaler, scaler.transform(rows).select(SCALED, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def prepare(fit_rows: DataFrame, valid_rows: DataFrame, names: Sequence[str], label: str) -> Prepared:
     """Fit the scaler on ``fit_rows`` once; cache both sets as ``(scaled vector, label)``."""
-    fit_lab = fixed_layout(with_label(fit_rows, label))
-    scaler = fit_scaler(fit_lab, names)
-    fit_p = scaler.transform(fit_lab).select(SCALED, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    scaler, fit_p = scaled_rows(fit_rows, names, label)
     valid_p = (
         scaler.transform(fixed_layout(with_label(valid_rows, label)))
         .select(SCALED, LABEL)

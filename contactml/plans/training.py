@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contactml.operators import classifiers, experiments, metrics, permutation, projection, sampling
+from contactml.operators import boosting, classifiers, experiments, halving, metrics, permutation, projection, sampling
 from contactml.operators.experiments import Experiment, measure_scores
 from contactml.operators.features import SCALED, fit_scaler
 from contactml.operators.tuning import GRIDS, SearchResult, hold_out_search, param_text
@@ -349,6 +349,42 @@ def family_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def halving_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All candidates of the three families in one search that drops the weaker half as the fit rows double.
+
+    The best is refit on the balanced training rows, saved and tested.
+    """
+    splits = experiments.keyed_splits(train_rows(spark, base_dir), FEATURES, LABEL, KEY, SEED)
+    try:
+        found = halving.halving_search(splits.fit, splits.valid, FEATURES, LABEL, KEY, seed=SEED)
+        exp = experiments.refit_and_test(splits, FEATURES, LABEL, found.winner, "roc_auc")
+    finally:
+        splits.release()
+    save_model(exp.model, model_path(spark, base_dir, "halving_best"))
+    rows = []
+    for i, (family, settings) in enumerate(found.candidates):
+        best = i == found.best
+        rows.append((i, family, {k: param_text(v) for k, v in settings.items()}, found.values[i], best, exp.test_value if best else None))
+    return spark.createDataFrame(
+        rows, "candidate int, family string, params map<string,string>, valid_auc array<double>, is_best boolean, test_auc double"
+    )
+
+
+def boosted_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boosted trees on the balanced fit rows, stopped by the validation rows; the best round's model is saved and tested."""
+    splits = experiments.keyed_splits(train_rows(spark, base_dir), FEATURES, LABEL, KEY, SEED)
+    try:
+        found = boosting.boost(splits.fit, splits.valid, FEATURES, LABEL, seed=SEED)
+        save_model(found.model, model_path(spark, base_dir, "boosted"))
+        n_test, auc, _ = measure_scores(classifiers.score(found.model, splits.test, keep=[LABEL]), LABEL)
+    finally:
+        splits.release()
+    return spark.createDataFrame(
+        [(found.n_fit, found.n_valid, n_test, found.best_round, found.valid_auc, auc)],
+        "n_fit bigint, n_valid bigint, n_test bigint, best_round int, valid_auc array<double>, test_auc double",
+    )
+
+
 def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six forest candidates fit on balanced keyed fit rows, measured on validation rows."""
     s = keyed_search(spark, base_dir, "forest")
