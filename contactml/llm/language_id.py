@@ -27,6 +27,8 @@ from contactml.llm.word_arrays import slices, text_buffers
 UNKNOWN_LANGUAGE = "und"
 _BREAK, _UNSEEN, _PAD = 0, 1, 2
 _PIECE = 512
+# Entries of the transition table, 4 bytes each, that every Python worker holds.
+MAX_TABLE = 1 << 28
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -99,9 +101,11 @@ class LanguageParser:
             table = np.tile(start, (len(steps), 1))
             for row, moves in enumerate(steps[1:], 1):
                 table[row, list(moves)] = [(base + state * width) * 2 for state in moves.values()]
-            tables.append(table.astype(np.int32).ravel())
             roots.append(base)
             base += table.size
+            if base > MAX_TABLE:
+                raise ValueError(f"the samples of {len(names)} languages need more than {MAX_TABLE} table entries: take fewer characters of each")
+            tables.append(table.astype(np.int32).ravel())
         weights = np.array([np.log2(len(t) + 2) for t in texts])
         return cls(names, symbol_of, width, np.concatenate([np.empty(0, np.int32), *tables]), np.array(roots, np.int32), weights)
 
@@ -141,11 +145,15 @@ class LanguageParser:
 def labelled_samples(labelled: DataFrame, chars_per_language: int, chars_per_text: int = 2000) -> dict[str, str]:
     """Pieces of labelled texts, at most ``chars_per_language`` characters of each language.
 
-    Rows are taken in the order of a hash of their text. A first pass estimates each
+    A long text gives one piece of ``chars_per_text`` characters, from a place that a hash of
+    the text chooses, so openings that many texts share don't stand for their language.
+    Rows are taken in the order of another such hash. A first pass estimates each
     language's characters in distinct texts, so that the second one only has to sort
     rows that are likely to be needed, however many copies there are.
     """
-    rows = labelled.where("lang is not null and text is not null").select("lang", F.substring("text", 1, chars_per_text).alias("piece"), F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("draw"))
+    starts = F.greatest(F.length("text") - chars_per_text, F.lit(0)) + 1
+    piece = F.substring("text", (F.pmod(F.xxhash64("text", F.lit("place")), starts) + 1).cast("int"), F.lit(chars_per_text))
+    rows = labelled.where("lang is not null and text is not null").select("lang", piece.alias("piece"), F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("draw"))
     totals = rows.groupBy("lang").agg((F.approx_count_distinct("draw") * F.avg(F.length("piece"))).alias("chars"))
     # One row for each language, as the model itself has.
     near = rows.join(F.broadcast(totals), "lang").where(F.col("draw").cast("double") * F.col("chars") < F.lit(float(1 << 40)) * 4 * (chars_per_language + chars_per_text))

@@ -67,6 +67,41 @@ def test_automaton_reads_exactly_the_substrings():
     assert not any(reads(p) for p in [(2, 2), (3, 3), (1, 3), (2, 1, 2), (4,)])
 
 
+def _phrases(text, sample):
+    """Greedy parse by searching the sample itself, in pieces of 512 symbols; an unseen symbol is a phrase."""
+    whole, known = (re.sub(rb"[^a-z\x80-\xff]+", b" ", t.lower().encode()) for t in (text, sample))
+    found = 0
+    for begin in range(0, len(whole), 512):
+        left = whole[begin : begin + 512]
+        while left:
+            size = 1
+            while size < len(left) and left[: size + 1] in known:
+                size += 1
+            left = left[size:]
+            found += 1
+    return found
+
+
+def test_greedy_parse_equals_a_search_of_the_sample():
+    samples = {"a": "the old cat sat on the mat, and then the hat", "b": "über den wolken muss die freiheit wohl grenzenlos sein"}
+    parsed = ["the cat, the hat", "zebra über 12 wolken", "x", "", "then und the " * 90, "Über -- DEN mat", None]
+    found = language_id.LanguageParser.fit(samples).phrases(pa.array(parsed)).tolist()
+    assert found == [[_phrases(t or "", sample) for t in parsed] for sample in samples.values()]
+
+
+def test_languages_are_learned_from_within_long_texts(spark):
+    # Made-up texts that share one long notice in another language before their own words.
+    docs = [(i, "xx", "notice " * 400 + f"wort{i} " * 2000) for i in range(40)]
+    sample = language_id.labelled_samples(spark.createDataFrame(docs, "doc_id long, lang string, text string"), 20_000)["xx"]
+    assert len(sample) == 20_000 and sample.count("wort") > sample.count("notice")
+
+
+def test_languages_beyond_the_table_size_are_refused(monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_TABLE", 100)
+    with pytest.raises(ValueError, match="fewer characters"):
+        language_id.LanguageParser.fit({"a": "some words", "b": "other words"})
+
+
 def test_held_out_languages(spark, data_root):
     found = language_id.document_languages(spark, os.path.join(data_root, "sf0.01")).where("held_out")
     known = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "lang")
