@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactml.operators import metrics
-from contactml.operators.features import complete_features
 from contactml.operators.projection import col
 from contactml.session import stored
 
@@ -90,10 +89,13 @@ def _joint_entropies(rows: DataFrame, starts: list[np.ndarray], classes: np.ndar
 def mutual_information(df: DataFrame, names: Sequence[str], label: str, bins: int = 10) -> np.ndarray:
     """Mutual information in nats of every two columns, the label last; an empty matrix without rows.
 
-    Rows with a null or NaN feature or a null label are not used. The frame is read three times.
+    Rows with a null or NaN feature or a null label are not used. The frame is read once: its
+    values are written to the work folder as numbers, and counted and filtered there, so that
+    columns parsed from text are parsed once for each row.
     """
-    usable = df.where(complete_features(df, [*names, label]))
-    rows = usable.select(F.array(*[col(n).cast("double") for n in names]).alias("features"), col(label).cast("double").alias("label"))
+    values = df.select(F.array(*[col(n).cast("double") for n in names]).alias("features"), col(label).cast("double").alias("label"))
+    missing = lambda v: v.isNull() | F.isnan(v)
+    rows = stored(values, "feature-values").where(~F.exists("features", missing) & ~missing(F.col("label")))
     classes = np.sort([r["label"] for r in rows.select("label").distinct().collect()])
     if not len(classes):
         return np.empty((0, 0))

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from contactml.operators.selection import mutual_information, rank_features
 from contactml.plans import raw_data
@@ -74,3 +75,16 @@ def test_ranking_of_header_features(spark, data_root, folder):
     got = raw_data.feature_selection(spark, base).orderBy("rank").collect()
     assert [(r["position"], r["feature"]) for r in got] == [(i, names[i]) for i, *_ in want]
     assert all(abs(r["score"] - (a - b)) < 1e-9 for r, (_, a, b) in zip(got, want, strict=True))
+
+
+def test_values_are_worked_out_once_for_each_row(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def parse(text):
+        calls.add(1)
+        return float(text)
+
+    number = F.udf(parse, "double")
+    df = spark.range(200).select(number(F.col("id").cast("string")).alias("a"), (F.col("id") % 7).alias("b"), (F.col("id") % 2).alias("y"))
+    assert len(rank_features(df, ["a", "b"], "y")) == 2
+    assert calls.value == 200
