@@ -4,7 +4,8 @@ Every round fits one regression tree to what the trees before it leave unexplain
 fit row's distance from its label, divided by the variance of its predicted probability
 and weighted with it. A leaf's mean is then the Newton step of the logistic loss. The sum
 of all trees so far is kept beside each row, so a round reads the rows with one new tree
-instead of scoring them with the whole ensemble.
+instead of scoring them with the whole ensemble. Training can't stop before some rounds have
+followed the best one, so the validation rows are measured for all of these rounds at once.
 
 The result is an ordinary pipeline of assembler, scaler, trees and their sum.
 """
@@ -18,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactml.operators.classifiers import LABEL, with_label
@@ -44,7 +45,31 @@ class Boosted:
     @property
     def best_round(self) -> int:
         """The round with the highest validation area, counted from 1; the earliest on a tie."""
-        return self.valid_auc.index(max(self.valid_auc)) + 1
+        return _best(self.valid_auc)
+
+
+def _best(areas: Sequence[float]) -> int:
+    """The earliest round with the highest area, counted from 1; 0 before the first."""
+    return areas.index(max(areas)) + 1 if areas else 0
+
+
+def _chance(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
+
+
+def _with_sums(held: DataFrame, trees: Sequence, step: float) -> DataFrame:
+    """The rows with ``margins``: the sum of all trees after each of the given ones, which follow the last sum there."""
+    sums = [F.element_at("margins", -1)]
+    for tree in trees:
+        held = tree.transform(held)
+        sums.append(sums[-1] + step * F.col(tree.getPredictionCol()))
+    return held.select(SCALED, LABEL, F.array(*sums[1:]).alias("margins"))
+
+
+def _areas(held: DataFrame) -> list[float]:
+    """ROC AUC of each of the rows' sums, all from one pass."""
+    scores = held.select(LABEL, F.posexplode("margins").alias("nth", "margin")).withColumn("chance", _chance(F.col("margin")))
+    return [r["auc"] for r in sorted(roc_auc(scores, "chance", LABEL, ["nth"]).collect(), key=lambda r: r["nth"])]
 
 
 def _summed(trees: Sequence, scaler: PipelineModel, step: float) -> PipelineModel:
@@ -76,31 +101,35 @@ def boost(
     work_root(fit_rows.sparkSession)  # names the checkpoint folder where the session has none
     fit_rows = fixed_layout(with_label(fit_rows, label))
     scaler = fit_scaler(fit_rows, names)
-    parts = [(fit_rows, False), (fixed_layout(with_label(valid_rows, label)), True)]
-    fit_part, valid_part = (scaler.transform(df).select(SCALED, LABEL, F.lit(held).alias("held"), F.lit(0.0).alias("margin")) for df, held in parts)
-    rows = fit_part.unionByName(valid_part).persist(StorageLevel.MEMORY_AND_DISK)
-    chance = 1 / (1 + F.exp(-F.col("margin")))
+    parts = (fit_rows, fixed_layout(with_label(valid_rows, label)))
+    rows, held = (scaler.transform(df).select(SCALED, LABEL, F.lit(0.0).alias("margin")) for df in parts)
+    rows, held = rows.persist(StorageLevel.MEMORY_AND_DISK), held.select(SCALED, LABEL, F.array("margin").alias("margins")).persist(StorageLevel.MEMORY_AND_DISK)
     target = (F.col(LABEL) - F.col("chance")) / F.col("weight")
-    trees, areas, n_valid = [], [], 0
-    n_fit = rows.where("not held").count()
+    trees, areas, before = [], [], None
     try:
-        while len(areas) < max_rounds and (not areas or len(areas) - areas.index(max(areas)) <= patience):
-            nth = len(areas) + 1
-            left = rows.where("not held").withColumn("chance", chance).withColumn("weight", F.greatest(F.col("chance") * (1 - F.col("chance")), F.lit(1e-6)))
-            left = left.withColumn("target", F.greatest(F.least(target, F.lit(MAX_TARGET)), F.lit(-MAX_TARGET)))
-            tree = DecisionTreeRegressor(
-                featuresCol=SCALED, labelCol="target", weightCol="weight", predictionCol=f"tree_{nth}", maxDepth=max_depth, maxBins=max_bins, seed=seed
-            ).fit(left)
-            after = tree.transform(rows).select(SCALED, LABEL, "held", (F.col("margin") + step * F.col(f"tree_{nth}")).alias("margin"))
-            if nth % CHECKPOINT_EVERY == 0:
-                after = after.checkpoint()
-            before, rows = rows, after.persist(StorageLevel.MEMORY_AND_DISK)
-            measured = roc_auc(rows.where("held").withColumn("chance", chance), "chance", LABEL).collect()[0]
-            before.unpersist()
-            n_valid = measured["n_pos"] + measured["n_neg"]
-            trees.append(tree)
-            areas.append(measured["auc"])
+        classes = roc_auc(held.withColumn("margin", F.lit(0.0)), "margin", LABEL).collect()[0]
+        n_fit, n_valid = rows.count(), classes["n_pos"] + classes["n_neg"]
+        # However the rounds to come turn out, training goes on for ``patience`` rounds after the best so far.
+        while len(areas) < (rounds := min(max_rounds, max(_best(areas), 1) + patience)):
+            for nth in range(len(trees) + 1, rounds + 1):
+                left = rows.withColumn("chance", _chance(F.col("margin"))).withColumn("weight", F.greatest(F.col("chance") * (1 - F.col("chance")), F.lit(1e-6)))
+                left = left.withColumn("target", F.greatest(F.least(target, F.lit(MAX_TARGET)), F.lit(-MAX_TARGET)))
+                tree = DecisionTreeRegressor(
+                    featuresCol=SCALED, labelCol="target", weightCol="weight", predictionCol=f"tree_{nth}", maxDepth=max_depth, maxBins=max_bins, seed=seed
+                ).fit(left)
+                trees.append(tree)
+                if before is not None:
+                    before.unpersist()  # the fit has read and cached every row of this round
+                after = tree.transform(rows).select(SCALED, LABEL, (F.col("margin") + step * F.col(f"tree_{nth}")).alias("margin"))
+                if nth % CHECKPOINT_EVERY == 0:
+                    after = after.checkpoint()
+                before, rows = rows, after.persist(StorageLevel.MEMORY_AND_DISK)
+            after = _with_sums(held, trees[len(areas) :], step).persist(StorageLevel.MEMORY_AND_DISK)
+            areas += _areas(after)
+            held.unpersist()
+            held = after
     finally:
-        rows.unpersist()
-    best = areas.index(max(areas)) + 1
-    return Boosted(_summed(trees[:best], scaler, step), areas, n_fit, n_valid)
+        for df in (before, rows, held):
+            if df is not None:
+                df.unpersist()
+    return Boosted(_summed(trees[: _best(areas)], scaler, step), areas, n_fit, n_valid)

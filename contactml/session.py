@@ -7,6 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows that one partition of a model fit holds at least, unless there are only a few partitions.
+ROWS_PER_PARTITION = 20_000
+LEAST_PARTITIONS = 12
+
 
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for intermediate tables, models, exports and checkpoints.
@@ -40,8 +44,11 @@ def fixed_layout(df: DataFrame) -> DataFrame:
 
     Model fits and their random draws depend on how rows are laid out. After this
     step the layout follows from the rows and ``spark.sql.shuffle.partitions`` alone,
-    whatever the number of cores or the layout of the input.
+    whatever the number of cores or the layout of the input. Few rows get fewer
+    partitions, because a fit starts a task for each of them dozens or hundreds of times.
     """
     columns = [F.col(f"`{c}`") for c in df.columns]
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > LEAST_PARTITIONS:
+        partitions = min(partitions, max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION)))
     return df.repartition(partitions, *columns).sortWithinPartitions(*columns)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from contactml.operators import boosting, classifiers, experiments, halving, metrics
+from contactml.session import fixed_layout
 from contactml.sources.models import load_model, save_model
 
 
@@ -68,3 +69,22 @@ def test_refits_on_shared_rows_equal_single_ones(table):
     alone = [experiments.run_families(splits, ["a", "b"], "y", [f], grids=grids)[0] for f in ("forest", "logistic")]
     splits.release()
     assert [e.test_value for e in both] == pytest.approx([e.test_value for e in alone])
+
+
+def test_fits_on_few_rows_start_few_tasks(spark, table):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "200")
+    try:
+        assert fixed_layout(table).rdd.getNumPartitions() == 12
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_validation_areas_belong_to_their_rounds(table):
+    fit_rows, valid_rows = table.where("id % 3 > 0"), table.where("id % 3 = 0")
+    areas = boosting.boost(fit_rows, valid_rows, ["a", "b"], "y", max_rounds=6, patience=2, max_depth=2).valid_auc
+    for rounds in (1, 2, len(areas)):
+        found = boosting.boost(fit_rows, valid_rows, ["a", "b"], "y", max_rounds=rounds, patience=rounds, max_depth=2)
+        assert found.valid_auc == areas[:rounds]
+        assert _area(classifiers.score(found.model, valid_rows, keep=["y"])) == pytest.approx(areas[found.best_round - 1], abs=1e-9)
