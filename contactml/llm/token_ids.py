@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from contactml.llm.word_arrays import WordRule, split_words, text_buffers
 
-_MEMO_WORDS, _KNOWN_UNITS = 500_000, 2_000_000
+_MEMO_WORDS, _KNOWN_UNITS = 50_000, 2_000_000
 _MARKS = ".,;:!?"
 _BREAKS = np.ones(256, bool)
 _BREAKS[[10, 32]] = False
