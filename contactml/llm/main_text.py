@@ -2,15 +2,21 @@
 
 Pages are cut into blocks, without menus, forms, scripts and other parts that their
 tags, roles or whole class names announce. Parts around the page's longest article are
-never left out, and elements without an end tag end where HTML ends them. Where a page marks its article, the blocks
-inside are the text. Other pages are compared with their whole host: only blocks with
-words outside the runs of six words that distinct pages share are kept. Articles often
-share passages with each other, so marked ones are never judged by repetition.
+never left out, and elements without an end tag end where HTML ends them. Where a page
+marks its article, only the blocks inside can be text.
+
+Then every page is compared with its whole host, and only blocks with words outside the
+shared runs of six words are kept. On pages without a marked article, a run is shared if
+two distinct pages have it. Articles often share passages with each other, so in marked
+ones only runs that most articles of the host have count, as those of notices do; that
+takes a host with ten distinct articles.
 
 Equal runs always pick the same three words inside them as their anchor. So pages are
 cut into short stretches, one anchor each, and equal anchors meet in one shard, where a
-suffix array over the distinct stretches finds the shared runs. Shards hold no whole
-pages, which keeps them small however large a host is.
+suffix array over the distinct stretches finds the shared runs. In marked articles each
+block is a stretch, its anchor is one of its runs, and only blocks whose anchor most
+articles have are sent. Shards hold no whole pages, which keeps them small however large
+a host is.
 
 Null and empty html gives an empty text. A page whose every word is shared keeps its
 blocks. Pages of a host with equal blocks count as one page, and every row gives a
@@ -29,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactml.llm.bitmaps import build_bitmap, in_bitmap
 from contactml.llm.fm_index import suffix_order
 from contactml.llm.word_arrays import WordRule, covered, mix, signed, slices, sliding_minimum, split_words, text_buffers, window_rows, windows
 from contactml.session import stored
@@ -56,6 +63,9 @@ _SCOPES = set("ul ol menu dl select table caption button object template".split(
 _PEER = 0.5
 _SHARED_WORDS = 6
 _ANCHOR_WORDS = 3
+# Fewer distinct articles can't tell a host's notices from passages that its articles share.
+_LEAST_ARTICLES = 10
+_NOTICE_BITS = 26
 _SHARD_WORDS = 1_000_000
 _RULE = WordRule.spaced(lower=False)
 
@@ -180,10 +190,11 @@ def _is_skipped(name: str, attributes: str, in_article: bool) -> bool:
     return any(not _SKIPPED_NAMES.isdisjoint("".join(hint).lower().split()) for hint in _HINT.findall(attributes))
 
 
-def shared_words(stretches: list[np.ndarray], first: np.ndarray, last: np.ndarray, least: int = _SHARED_WORDS) -> list[np.ndarray]:
-    """Which words of each stretch lie in a run of ``least`` words that distinct pages have.
+def shared_words(stretches: list[np.ndarray], first: np.ndarray, last: np.ndarray, pages: np.ndarray, enough: np.ndarray, least: int = _SHARED_WORDS) -> list[np.ndarray]:
+    """Which words of each stretch lie in a run of ``least`` words that enough distinct pages have.
 
-    ``first`` and ``last`` are the smallest and largest page that has each stretch.
+    ``first`` and ``last`` are the smallest and largest page that has each stretch, and
+    ``pages`` is their number. A run needs two different pages, and ``enough`` in all.
     """
     sizes = np.array([len(s) for s in stretches])
     ends = np.cumsum(sizes + 1) - 1
@@ -200,11 +211,18 @@ def shared_words(stretches: list[np.ndarray], first: np.ndarray, last: np.ndarra
     for i in range(least):
         same &= text[order[1:] + i] == text[order[:-1] + i]
     begin = np.concatenate(([0], np.flatnonzero(~same) + 1))
-    several = np.minimum.reduceat(first[owner], begin) != np.maximum.reduceat(last[owner], begin)
-    marked = covered(len(text), order[np.repeat(several, np.diff(np.append(begin, len(order))))], least)
+    run = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(order))))
+    # A stretch that has a run twice counts once.
+    _, once = np.unique(run * len(sizes) + owner, return_index=True)
+    shared = np.bincount(run[once], pages[owner[once]], len(begin)) >= enough[owner[begin]]
+    shared &= np.minimum.reduceat(first[owner], begin) != np.maximum.reduceat(last[owner], begin)
+    marked = covered(len(text), order[shared[run]], least)
     return [marked[e - n : e] for e, n in zip(ends, sizes, strict=True)]
 
 
+_STRETCH = "page_key long, start long, anchor long, content binary"
+
+
 def _stretches(pages: DataFrame) -> DataFrame:
     """Stretches of each page's words, hashed with the host, that hold each run of words once."""
 
@@ -225,30 +243,82 @@ def _stretches(pages: DataFrame) -> DataFrame:
                 columns = [part.column("page_key").take(pa.array(owner[at])), pa.array(at - words.bounds[owner[at]]), signed(anchors[place[begin]]), pa.array(content, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["page_key", "start", "anchor", "content"])
 
-    return pages.select("page_key", "host_key", "text").mapInArrow(cut, "page_key long, start long, anchor long, content binary")
+    return pages.select("page_key", "host_key", "text").mapInArrow(cut, _STRETCH).select("*", F.lit(1).alias("pages"), F.lit(2).cast("long").alias("enough"))
+
+
+def _article_blocks(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks of six words or more: their page's row, first word on the page, anchor and bounds among all ``hashes``."""
+    data, offsets = text_buffers(part.column("text"))
+    words = split_words(data, offsets, _RULE)
+    owner = words.owners()
+    hashes = mix(words.hashes ^ part.column("host_key").to_numpy().view(np.uint64)[owner])
+    starts_page = np.diff(owner, prepend=-1) > 0
+    begin = np.flatnonzero(starts_page | (data[np.maximum(words.start - 1, 0)] == ord("\n")))
+    end = np.append(begin[1:], len(hashes)) if len(begin) else begin
+    long = end - begin >= _SHARED_WORDS
+    begin, end = begin[long], end[long]
+    runs = windows(hashes, _SHARED_WORDS)
+    # Between the runs of two blocks lie those that cross a border.
+    borders = np.column_stack((begin, end - _SHARED_WORDS + 1)).ravel()
+    anchors = np.minimum.reduceat(np.append(runs, np.uint64(0)), borders)[::2] if len(begin) else runs[:0]
+    return owner[begin], begin - words.bounds[owner[begin]], anchors, np.column_stack((begin, end)), hashes
+
+
+def _notice_stretches(articles: DataFrame) -> DataFrame:
+    """Blocks of marked articles whose anchor most distinct articles of the host have."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                row, _, anchor, _, _ = _article_blocks(part)
+                columns = [part.column(c).take(pa.array(row)) for c in ("host_key", "page_key")]
+                yield pa.RecordBatch.from_arrays([*columns, signed(anchor)], ["host_key", "page_key", "anchor"])
+
+    articles = articles.select("page_key", "host_key", "text")
+    hosts = articles.groupBy("host_key").agg(F.count_distinct("page_key").alias("articles")).where(F.col("articles") >= _LEAST_ARTICLES)
+    held = articles.mapInArrow(anchors, "host_key long, page_key long, anchor long").groupBy("host_key", "anchor").agg(F.count_distinct("page_key").alias("pages"))
+    enough = F.floor(F.col("articles") / 2) + 1
+    frequent = stored(held.where(F.col("pages") > _LEAST_ARTICLES // 2).join(hosts, "host_key").where(F.col("pages") >= enough).select("anchor", enough.alias("enough")), "notice-anchors")
+    known = articles.sparkSession.sparkContext.broadcast(build_bitmap(frequent, "anchor", _NOTICE_BITS))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                row, start, anchor, bounds, hashes = _article_blocks(part)
+                some = np.flatnonzero(in_bitmap(known.value, anchor))
+                # A page counts once for each anchor.
+                counted = np.zeros(len(some), np.int32)
+                counted[np.unique(np.rec.fromarrays((row[some], anchor[some])), return_index=True)[1]] = 1
+                # Hashed with the anchor, so that only blocks with the same one are compared.
+                content = [mix(hashes[a:b] ^ key).tobytes() for (a, b), key in zip(bounds[some].tolist(), anchor[some], strict=True)]
+                columns = [part.column("page_key").take(pa.array(row[some])), pa.array(start[some]), signed(anchor[some]), pa.array(content, pa.binary()), pa.array(counted)]
+                yield pa.RecordBatch.from_arrays(columns, ["page_key", "start", "anchor", "content", "pages"])
+
+    blocks = articles.mapInArrow(cut, f"{_STRETCH}, pages int").dropDuplicates(["page_key", "start"])
+    return blocks.join(frequent, "anchor").select("page_key", "start", "anchor", "content", "pages", "enough")
 
 
 def _search(stretches: DataFrame) -> DataFrame:
     """Rows ``content, shared`` for stretches with shared words: the places of these words."""
-    distinct = stretches.groupBy("anchor", "content").agg(F.min("page_key").alias("first"), F.max("page_key").alias("last"))
+    distinct = stretches.groupBy("anchor", "content").agg(F.min("page_key").alias("first"), F.max("page_key").alias("last"), F.sum("pages").alias("pages"), F.max("enough").alias("enough"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, words, current = [], 0, None
 
         def report() -> pa.RecordBatch:
-            content, first, last = zip(*held, strict=True)
-            marked = shared_words([np.frombuffer(c, np.uint64) for c in content], np.array(first), np.array(last))
+            content, *numbers = zip(*held, strict=True)
+            marked = shared_words([np.frombuffer(c, np.uint64) for c in content], *map(np.array, numbers))
             found = [(c, np.flatnonzero(m)) for c, m in zip(content, marked, strict=True) if m.any()]
             return pa.RecordBatch.from_arrays([pa.array([c for c, _ in found], pa.binary()), pa.array([m for _, m in found], pa.list_(pa.int64()))], ["content", "shared"])
 
         for batch in batches:
-            for anchor, content, first, last in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for anchor, *stretch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if anchor != current and words >= _SHARD_WORDS:
                     yield report()
                     held, words = [], 0
                 current = anchor
-                held.append((content, first, last))
-                words += len(content) // 8
+                held.append(stretch)
+                words += len(stretch[0]) // 8
         if held:
             yield report()
 
@@ -283,12 +353,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     parsed = stored(rows.mapInArrow(parse, "page_id long, url string, host_key long, marked boolean, text string"), "page-blocks")
-    plain = parsed.where(~F.col("marked")).withColumn("page_key", F.xxhash64("host_key", "text"))
-    stretches = _stretches(plain)
-    places = stretches.join(_search(stretches), "content").select("page_key", F.transform("shared", lambda i: i + F.col("start")).alias("places"))
-    shared = places.groupBy("page_key").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("shared"))
-    compared = plain.join(shared, "page_key", "left").select("page_id", "url", "text", "shared").mapInArrow(keep, "page_id long, url string, text string")
-    return parsed.where("marked").select("page_id", "url", "text").union(compared).withColumn("n_chars", F.length("text").cast("long"))
+    parsed = parsed.withColumn("page_key", F.xxhash64("host_key", "marked", "text"))
+    places = [
+        stretches.join(_search(stretches), "content").select("page_key", F.transform("shared", lambda i: i + F.col("start")).alias("places"))
+        for stretches in (_stretches(parsed.where(~F.col("marked"))), _notice_stretches(parsed.where("marked")))
+    ]
+    # Written first, so that Spark knows its size: where few pages share words, the texts are not shuffled.
+    shared = stored(places[0].union(places[1]).groupBy("page_key").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("shared")), "shared-words")
+    compared = parsed.join(shared, "page_key", "left").select("page_id", "url", "text", "shared")
+    return compared.mapInArrow(keep, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def extracted_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

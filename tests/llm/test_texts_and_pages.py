@@ -7,6 +7,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -209,6 +210,49 @@ def test_rare_notices_are_found_over_the_whole_of_a_large_host(spark):
     assert got == dict(enumerate(story)) | {1500: story[0], 1501: f"{story[0]}\n{notice}"}
 
 
+def test_notices_that_most_articles_of_a_host_have_are_left_out(spark):
+    # The notices and stories are made up for this test.
+    def article(i, host="a"):
+        story = " ".join(f"{host}{i}w{j}" for j in range(12))
+        return [story, "Two stories quote this same passage word for word"] if host == "a" and i in (3, 4) else [story]
+
+    def page(blocks):
+        return "<body><article>" + "".join(f"<p>{b}</p>" for b in blocks) + "</article></body>"
+
+    notice = "Please do think of joining this made up paper now"
+    rows, expected = [], {}
+    for i in range(12):
+        text = article(i)
+        rows.append((i, f"http://a.example/{i}", page([text[0], *([notice] if i % 4 else []), *text[1:]])))
+        expected[i] = "\n".join(text)
+    # On a host with few articles, and where copies of one article repeat it, the same words stay.
+    for i in range(12, 15):
+        rows.append((i, f"http://b.example/{i}", page([article(i, "b")[0], notice])))
+        expected[i] = f"{article(i, 'b')[0]}\n{notice}"
+    for i in range(20, 50):
+        own = article(min(i, 31), "c")[0]
+        rows.append((i, f"http://c.example/{i}", page([own, *([notice] if i >= 31 else [])])))
+        expected[i] = f"{own}\n{notice}" if i >= 31 else own
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()} == expected
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_shared_runs_equal_those_of_a_plain_search(seed):
+    rng = np.random.default_rng(seed)
+    stretches = [rng.integers(1, 4, rng.integers(3, 15)).astype(np.uint64) for _ in range(40)]
+    page, pages, enough = rng.integers(0, 9, 40), rng.integers(1, 4, 40), np.full(40, int(rng.integers(2, 9)))
+    runs = [[tuple(s[i : i + 4]) for i in range(len(s) - 3)] for s in stretches]
+
+    def is_shared(run):
+        having = [k for k in range(40) if run in runs[k]]
+        return len({page[k] for k in having}) > 1 and sum(pages[having]) >= enough[0]
+
+    for stretch, own, found in zip(stretches, runs, main_text.shared_words(stretches, page, page, pages, enough, least=4), strict=True):
+        places = {i + j for i, run in enumerate(own) if is_shared(run) for j in range(4)}
+        assert set(np.flatnonzero(found)) == places and len(found) == len(stretch)
+
+
 def test_secrets_are_told_from_checksums_and_redacted(spark):
     # The strings are made up for this test and open nothing.
     secret = hashlib.sha1(b"made up").hexdigest()
