@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from contactml.operators.classifiers import LABEL, PARAM_NAMES, estimator_for, score, with_label
 from contactml.operators.features import SCALED, fit_scaler
-from contactml.operators.metrics import hard_auc, roc_auc_from_steps, score_counts, steps_from_counts
+from contactml.operators.metrics import hard_auc
+from contactml.operators.score_areas import roc_areas
 from contactml.session import fixed_layout
 
 # Default grids: the settings each family is tuned over, in grid order.
@@ -147,19 +148,12 @@ def search_prepared(
     for i, model in enumerate(models):
         part = score(model, prepared.valid, keep=[LABEL]).withColumn("candidate", F.lit(i))
         scored = part if scored is None else scored.unionByName(part)
-    by = ["candidate"]
     if metric == "roc_auc":
-        # Kept, so that every model scores the validation rows once.
-        counts = score_counts(scored, "score", LABEL, by).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            measured = roc_auc_from_steps(steps_from_counts(counts, by), by).collect()
-        finally:
-            counts.unpersist()
+        found = {i: area.auc for i, area in roc_areas(scored, "score", LABEL, "candidate").items()}
     elif metric == "hard_auc":
-        measured = hard_auc(scored, "prediction", LABEL, by).collect()
+        found = {r["candidate"]: r["auc"] for r in hard_auc(scored, "prediction", LABEL, ["candidate"]).collect()}
     else:
         raise ValueError(f"unknown metric {metric!r}")
-    found = {r["candidate"]: r["auc"] for r in measured}
     values = [found.get(i) for i in range(len(grid))]
     return SearchResult(family, grid, metric, values, prepared.n_fit, prepared.n_valid, _pick_best(values))
 
