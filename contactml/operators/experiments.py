@@ -139,11 +139,12 @@ def refit_and_test(
     ``scaled`` holds those rows as :func:`contactml.operators.tuning.scaled_rows` prepares them, where several refits share them.
     """
     est = classifiers.estimator_for(search.family, len(names), **search.best_params)
-    if scaled is None:
-        model = classifiers.fit(splits.train, names, label, est)
-    else:
-        scaler, rows = scaled
+    scaler, rows = scaled or scaled_rows(splits.train, names, label)
+    try:
         model = PipelineModel([*scaler.stages, est.fit(rows)])
+    finally:
+        if scaled is None:
+            rows.unpersist()
     n_test, roc, hard = measure_scores(classifiers.score(model, splits.test, keep=[label]), label)
     value = roc if test_metric == "roc_auc" else hard
     return Experiment(search.family, search, model, test_metric, value, n_test, hard, roc)

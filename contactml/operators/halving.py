@@ -12,11 +12,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from contactml.functions.draws import uniform_draw
+from contactml.operators.classifiers import LABEL, with_label
+from contactml.operators.features import SCALED
 from contactml.operators.projection import col
-from contactml.operators.tuning import GRIDS, Prepared, SearchResult, prepare, search_prepared
+from contactml.operators.tuning import GRIDS, Prepared, SearchResult, scaled_rows, search_prepared
+from contactml.session import fixed_layout
+
+_DRAW = "_halve"
 
 # All candidates of the three model families, in grid order.
 CANDIDATES = [(family, settings) for family in ("forest", "logistic", "network") for settings in GRIDS[family]]
@@ -70,20 +76,29 @@ def halving_search(
     """Find the best of ``(family, settings)`` candidates in ``rounds`` rounds, the last of them on all fit rows.
 
     Each round scales the features by the ranges of its own fit rows and measures on all validation rows.
+    Both sets are read and cached once for all rounds.
     """
     candidates = list(candidates if candidates is not None else CANDIDATES)
     values: list[list[float]] = [[] for _ in candidates]
     left = list(range(len(candidates)))
-    for nth in range(1, rounds + 1):
-        share = 2.0 ** (nth - rounds)
-        prepared = prepare(fit_rows.where(uniform_draw("halve", col(key), seed) < share), valid_rows, names, label)
-        try:
-            found = _measure(prepared, candidates, left)
-        finally:
-            prepared.release()
-        for i in left:
-            values[i].append(found[i])
-        if nth < rounds:
-            left = better_half(found)
+    drawn = fit_rows.withColumn(_DRAW, uniform_draw("halve", col(key), seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = fixed_layout(with_label(valid_rows, label).select(*[col(c) for c in dict.fromkeys([*names, LABEL])]))
+    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_valid = valid.count()
+        for nth in range(1, rounds + 1):
+            scaler, fit = scaled_rows(drawn.where(col(_DRAW) < 2.0 ** (nth - rounds)).drop(_DRAW), names, label)
+            prepared = Prepared(fit, scaler.transform(valid).select(SCALED, LABEL), len(names), fit.count(), n_valid)
+            try:
+                found = _measure(prepared, candidates, left)
+            finally:
+                prepared.release()
+            for i in left:
+                values[i].append(found[i])
+            if nth < rounds:
+                left = better_half(found)
+    finally:
+        drawn.unpersist()
+        valid.unpersist()
     best = min(left, key=lambda i: (found[i] is None, -(found[i] or 0.0), i))
     return HalvingResult(candidates, values, best, prepared.n_fit, prepared.n_valid)

@@ -23,6 +23,8 @@ from contactml.operators.projection import col
 
 # Scores of one model that a task merges at once, about.
 SCORES_PER_RANGE = 500_000
+# Scores of all models that a task sums up at once, at least, where it has as many.
+SCORES_AT_ONCE = 200_000
 _COUNTS = "model int, {} bigint, scores array<double>, p array<double>, n array<double>"
 
 
@@ -37,6 +39,7 @@ class Area:
 
 def _steps() -> tuple[Callable, Callable, Callable]:
     """The functions that tasks run. They are made here so that workers get them whole and import only NumPy and Arrow."""
+    at_once = SCORES_AT_ONCE
 
     def summed(scores: np.ndarray, p: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct scores in order, with the positives and negatives at each."""
@@ -47,17 +50,26 @@ def _steps() -> tuple[Callable, Callable, Callable]:
         kinds = (pa.int32(), pa.int64(), *[pa.list_(pa.float64())] * 3)
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["model", second, "scores", "p", "n"])
 
+    def counted(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        models, scores, labels = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+        out = []
+        for model in np.unique(models):
+            own = models == model
+            y = labels[own]
+            found = summed(scores[own], y == 1, y == 0)
+            out.append((model, len(found[0]), *found))
+        return as_rows("size", out)
+
     def batch_counts(batches):
+        held, size = [], 0
         for batch in batches:
-            models, scores, labels = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            out = []
-            for model in np.unique(models):
-                own = models == model
-                y = labels[own]
-                found = summed(scores[own], y == 1, y == 0)
-                out.append((model, len(found[0]), *found))
-            if out:
-                yield as_rows("size", out)
+            held.append(batch)
+            size += batch.num_rows
+            if size >= at_once:
+                yield counted(held)
+                held, size = [], 0
+        if size:
+            yield counted(held)
 
     def range_totals(table: pa.Table) -> pa.Table:
         """Positives and negatives of one range of scores, and its pairs with the positive above; a tie counts one half."""
@@ -76,7 +88,7 @@ def roc_areas(df: DataFrame, score: str, label: str, model: str, scores_per_rang
     """
     used = used_scores(df, score, label).select(col(model).cast("int"), col(score).cast("double"), col(label).cast("double"))
     batch_counts, range_totals, as_rows = _steps()
-    # Scores of all models come as a union with many small partitions.
+    # Scores of several models may come as a union with many small partitions.
     used = used.coalesce(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = used.mapInArrow(batch_counts, _COUNTS.format("size")).persist(StorageLevel.MEMORY_AND_DISK)
     try:

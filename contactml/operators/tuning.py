@@ -107,10 +107,13 @@ class Prepared:
 
 
 def scaled_rows(df: DataFrame, names: Sequence[str], label: str) -> tuple[PipelineModel, DataFrame]:
-    """The scaler fitted on ``df``, and its rows as cached ``(scaled vector, label)``, ready for several fits."""
-    rows = fixed_layout(with_label(df, label))
+    """The scaler fitted on ``df``, and its rows as cached ``(scaled vector, label)``, ready for several fits.
+
+    Ranges are the same in any order of rows, so only the cached rows are dealt out and sorted.
+    """
+    rows = with_label(df, label)
     scaler = fit_scaler(rows, names)
-    return scaler, scaler.transform(rows).select(SCALED, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    return scaler, scaler.transform(fixed_layout(rows)).select(SCALED, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def prepare(fit_rows: DataFrame, valid_rows: DataFrame, names: Sequence[str], label: str) -> Prepared:
@@ -124,6 +127,18 @@ def prepare(fit_rows: DataFrame, valid_rows: DataFrame, names: Sequence[str], la
     return Prepared(fit_p, valid_p, len(names), fit_p.count(), valid_p.count())
 
 
+def candidate_scores(models: Sequence, rows: DataFrame) -> DataFrame:
+    """``(label, candidate, score)``: the score that each model gives each scaled row, numbered as in ``models``.
+
+    The rows are read once, and each model is applied to each of them once: a later filter
+    on the score can't move below the step that lists the scores, where it would repeat the model.
+    """
+    names = [f"score_{i}" for i in range(len(models))]
+    for i, model in enumerate(models):
+        rows = score(model, rows, keep=[SCALED, LABEL, *names[:i]]).drop("prediction").withColumnRenamed("score", names[i])
+    return rows.select(LABEL, F.posexplode(F.array(*names)).alias("candidate", "score"))
+
+
 def search_prepared(
     prepared: Prepared,
     family: str,
@@ -144,14 +159,11 @@ def search_prepared(
     else:
         for index, model in fits:
             models[index] = model
-    scored = None
-    for i, model in enumerate(models):
-        part = score(model, prepared.valid, keep=[LABEL]).withColumn("candidate", F.lit(i))
-        scored = part if scored is None else scored.unionByName(part)
+    scored = candidate_scores(models, prepared.valid)
     if metric == "roc_auc":
         found = {i: area.auc for i, area in roc_areas(scored, "score", LABEL, "candidate").items()}
     elif metric == "hard_auc":
-        found = {r["candidate"]: r["auc"] for r in hard_auc(scored, "prediction", LABEL, ["candidate"]).collect()}
+        found = {r["candidate"]: r["auc"] for r in hard_auc(scored.withColumn("prediction", (F.col("score") > 0.5).cast("int")), "prediction", LABEL, ["candidate"]).collect()}
     else:
         raise ValueError(f"unknown metric {metric!r}")
     values = [found.get(i) for i in range(len(grid))]

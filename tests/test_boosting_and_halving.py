@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from contactml.operators import boosting, classifiers, experiments, halving, metrics
+from contactml.operators import boosting, classifiers, experiments, halving, metrics, tuning
 from contactml.session import fixed_layout
 from contactml.sources.models import load_model, save_model
 
@@ -88,3 +88,30 @@ def test_validation_areas_belong_to_their_rounds(table):
         found = boosting.boost(fit_rows, valid_rows, ["a", "b"], "y", max_rounds=rounds, patience=rounds, max_depth=2)
         assert found.valid_auc == areas[:rounds]
         assert _area(classifiers.score(found.model, valid_rows, keep=["y"])) == pytest.approx(areas[found.best_round - 1], abs=1e-9)
+
+
+def test_halving_reads_its_rows_once_for_all_rounds(spark, table):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = table.mapInArrow(counted, table.schema)
+    candidates = [("logistic", {"max_iter": 1}), ("logistic", {"max_iter": 2}), ("logistic", {"max_iter": 3})]
+    found = halving.halving_search(rows.where("id % 3 > 0"), table.where("id % 3 = 0"), ["a", "b"], "y", "id", candidates, rounds=3)
+    assert (found.n_fit, found.n_valid) == (1000, 500)
+    assert read.value == 1500
+
+
+def test_measuring_candidates_applies_each_model_once(table, capsys):
+    _, rows = tuning.scaled_rows(table, ["a", "b"], "y")
+    models = [classifiers.logistic(reg_param=r).fit(rows) for r in (0.1, 0.01)]
+    scored = tuning.candidate_scores(models, rows)
+    metrics.used_scores(scored).explain()
+    assert capsys.readouterr().out.count("UDF(UDF(UDF(scaled_vec") == len(models)
+    for i, model in enumerate(models):
+        alone = classifiers.score(model, rows, keep=["label"]).select("label", "score")
+        assert sorted(scored.where(f"candidate = {i}").select("label", "score").collect()) == sorted(alone.collect())
+    rows.unpersist()
