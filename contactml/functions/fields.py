raw_csv_scan: tell numbers from other text once for each line

Symptom: raw_csv_scan spends most of its CPU time outside the actual parsing, and pays it again for every line.
Evidence: a profile has 54 % of samples in the generated row loop, run by the interpreter: its method has 10,378 bytes, and the JVM compiles none above 8,000.
Fix: one pattern over the whole line replaces a check in each of 31 columns; only lines with other text are looked at field by field. The loop is then small enough to be compiled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 579 -> 345 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 47 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2915 -> 999 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.84 GB, longest task 68 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 536 -> 266 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -37,6 +37,17 @@ def is_decimal_integer(field: Column) -> Column:
     return field.rlike(r"\A" + INTEGER_PATTERN + r"\z")
 
 
+def numeric_fields(text: Column) -> Column:
+    """The fields of a line, null where one is not a plain decimal number.
+
+    Most lines hold nothing but numbers, which one pattern over the whole line
+    finds out. Only the others are looked at field by field.
+    """
+    fields = split_fields(text)
+    only_numbers = text.rlike(r"\A(?:" + NUMBER_PATTERN + r",)*+" + NUMBER_PATTERN + r"\z")
+    return F.when(only_numbers, fields).otherwise(F.transform(fields, lambda f: F.when(is_number(f), f)))
+
+
 def leading_fields_numeric(text: Column) -> Column:
     """True when every field but the last is a plain decimal number.
 

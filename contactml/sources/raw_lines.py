@@ -18,6 +18,7 @@ from contactml.functions.fields import (
     is_decimal_integer,
     is_number,
     leading_fields_numeric,
+    numeric_fields,
     split_fields,
 )
 from contactml.operators.projection import with_names
@@ -127,18 +128,23 @@ def parse_positional(lines: DataFrame, schema: T.StructType, keep: Sequence[str]
     Numeric fields must be plain decimal numbers (integers for integral
     types); anything else, an empty field or a field missing from a short line
     gives null. Fields past the schema's width are ignored.
+
+    Numbers are told from other text once for the whole line. With a check in
+    each column, the code that Spark generates for about 25 columns or more
+    passes 8,000 bytes, and the JVM then interprets it instead of compiling it.
     """
-    parts = lines.where(F.col("text") != "").select(*keep, split_fields(F.col("text")).alias("_f"))
+    text = F.col("text")
+    parts = lines.where(text != "").select(*keep, split_fields(text).alias("_f"), numeric_fields(text).alias("_n"))
     cols = []
     for i, field in enumerate(schema.fields):
-        raw = F.try_element_at(F.col("_f"), F.lit(i + 1))
+        number = F.get("_n", F.lit(i))
         dtype = field.dataType
         if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            value = F.when(is_decimal_integer(raw), raw.try_cast(dtype))
+            value = F.when(is_decimal_integer(number), number.try_cast(dtype))
         elif isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-            value = F.when(is_number(raw), raw.try_cast(dtype))
+            value = number.try_cast(dtype)
         else:
-            value = raw
+            value = F.get("_f", F.lit(i))
         cols.append(value.cast(dtype).alias(field.name))
     return parts.select(*keep, *cols)
 

@@ -1,6 +1,7 @@
 """Header parsing, raw line validation, positional scans and the named extract."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,25 @@ def test_positional_parse_keeps_damaged_lines_with_nulls(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, 1.0, 2.5, 0), (2, None, None, None), (3, 1.0, 2.0, 3)]
 
 
+def test_positional_parse_tells_numbers_from_other_text(spark):
+    # Made-up fields, most of which Double.parseDouble or a cast would take for numbers.
+    odd = ["", " 1", "1 ", "+1", "1.", ".5", "1d", "NaN", "Infinity", "0x1p3", "1\n", "−1", "?", "1e"]
+    texts = [*[f"7,{f},-2.5e1,3" for f in odd], "7,1e3,-2.5e1,3", "1e3", "1,2,3,4,x", "", None]
+    lines = spark.createDataFrame([*enumerate(texts)], "line_id int, text string")
+    schema = T.StructType.fromDDL("a int, b double, c decimal(5,2), d string")
+    got = {r["line_id"]: tuple(r)[1:] for r in raw_lines.parse_positional(lines, schema, keep=["line_id"]).collect()}
+    n = len(odd)
+    assert got == {i: (7, None, -25, "3") for i in range(n)} | {n: (7, 1000.0, -25, "3"), n + 1: (None,) * 4, n + 2: (1, 2.0, 3, "4")}
+
+
+def test_positional_parse_of_many_columns_is_compiled(spark, capsys):
+    lines = spark.createDataFrame([(1, "1,2")], "line_id int, text string")
+    raw_lines.parse_positional(lines, raw_lines.positional_schema(31), keep=["line_id"]).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM's JIT compiler leaves out longer methods.
+    assert sizes and max(sizes) < 8000
+
+
 def test_positional_types(spark):
     lines = spark.createDataFrame(
         [("1,5000000000,1.5,a,",), ("2,3,NaN,b",), ("",), ("3",)], "text string"
