raw_line_quarantine: judge each line once, without splitting it

Symptom: raw_line_quarantine spends most of its CPU time on splitting lines into fields that it doesn't return.
Evidence: a profile has 49 % of samples in split. The plan judges each line twice, for the filter on blank lines and for the outcome, and splits it up to five times to count its fields and to find the last one.
Fix: count the commas, take the last field from the end of the text, and leave blank lines out by their text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 460 -> 283 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1700 -> 1031 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 7.41 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 459 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -24,7 +24,12 @@ def split_fields(text: Column) -> Column:
 
 def field_count(text: Column) -> Column:
     """Number of comma-separated fields (commas plus one), without building the field array."""
-    return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) + 1
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","), F.lit(""))) + 1
+
+
+def last_field(text: Column) -> Column:
+    """What follows a line's last comma, or the whole line without one."""
+    return F.substring_index(text, ",", -1)
 
 
 def is_number(field: Column) -> Column:

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contactml.functions.fields import (
+    field_count,
     is_decimal_integer,
     is_number,
+    last_field,
     leading_fields_numeric,
     numeric_fields,
     split_fields,
@@ -61,23 +63,23 @@ def classify_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     exactly one field per name plus the label), ``bad_number`` (a feature
     field is not a plain decimal number), ``bad_class`` (the label is not
     exactly ``0`` or ``1``); a line failing none is ``valid``. The outcome
-    depends only on the line and its dataset's header.
+    depends only on the line and its dataset's header. It is found without
+    splitting the line, so only jobs that read ``fields`` pay for them.
     """
     lay = layouts.select("dataset", "status", "n_names", "names")
     joined = lines.join(lay, "dataset", "left")
     text = F.col("text")
-    fields = split_fields(text)
-    last = F.element_at(fields, -1)
+    last = last_field(text)
     outcome = (
         F.when(text == "", "blank")
         .when(F.col("status").isNull() | (F.col("status") != "ok"), "header")
-        .when(F.size(fields) != F.col("n_names") + 1, "field_count")
+        .when(field_count(text) != F.col("n_names") + 1, "field_count")
         .when(~leading_fields_numeric(text), "bad_number")
         .when(~last.isin(*LABELS), "bad_class")
         .otherwise("valid")
     )
     return (
-        joined.withColumn("fields", fields)
+        joined.withColumn("fields", split_fields(text))
         .withColumn("outcome", outcome)
         .withColumn(
             "class", F.when(F.col("outcome") == "valid", last.cast("int")).cast("int")
@@ -101,7 +103,8 @@ def sort_out(classified: DataFrame, path: str | None = None) -> DataFrame:
     spark = classified.sparkSession
     path = path or new_work_dir(spark, "lines")
     columns = [c for c in ("line_id", "dataset", "data_path", "line_no", "landed_at", "text", "class", "outcome") if c in classified.columns]
-    classified.where(F.col("outcome") != "blank").select(*columns).write.partitionBy("outcome").parquet(path)
+    # A filter on the outcome would judge every line a second time.
+    classified.where(~F.col("text").eqNullSafe("")).select(*columns).write.partitionBy("outcome").parquet(path)
     return read_sorted(spark, path)
 
 

@@ -135,6 +135,28 @@ def test_line_outcomes_follow_check_order(spark):
     }
 
 
+def test_lines_are_judged_once_and_not_split(spark, capsys):
+    hdr = _headers_df(spark, [(1, "a", "h/a", 1, "@inputs x, y")])
+    # Made-up lines; the texts of the last two are empty and null.
+    lines = _lines_df(spark, [("a", t) for t in ("1,2,0", "1,2,3,1", "1,,0", "1,2,", "1", ",,", "", None)])
+    classified = raw_lines.classify_lines(lines, raw_lines.dataset_layouts(hdr, lines))
+    calls = spark.sparkContext.accumulator(0)
+
+    def seen(outcome):
+        calls.add(1)
+        return outcome
+
+    written = raw_lines.sort_out(classified.withColumn("outcome", F.udf(seen)("outcome")))
+    assert calls.value == 7
+    got = {(r["text"], r["outcome"], r["class"]) for r in written.collect()}
+    assert got == {
+        ("1,2,0", "valid", 0), ("1,2,3,1", "field_count", None), ("1,,0", "bad_number", None), ("1,2,", "bad_class", None),
+        ("1", "field_count", None), (",,", "bad_number", None), (None, "valid", None),
+    }
+    classified.select("outcome", "class").explain()
+    assert "split(" not in capsys.readouterr().out
+
+
 def test_extract_fails_on_unsound_header(spark):
     hdr = _headers_df(spark, [(1, "short", "h/short", 1, "@inputs a")])
     lines = _lines_df(spark, [("short", "1,2,0")])
