feature_selection: read the stored feature values twice instead of three times

Symptom: feature_selection reads all feature values once more only to list the values of the label, and each read checks every value for gaps in interpreted code.
Evidence: on 1.2 million lines it reads 6.78 million rows; a profile of the ranking has 12 % of samples in the check for gaps.
Fix: count the label's values along with those of the features, and leave out incomplete rows with array_contains, which Spark compiles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 659 -> 459 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.00 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2810 -> 2029 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 20.85 -> 17.96 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 679 -> 742 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.00 GB, longest task 21 -> 39 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -43,10 +43,15 @@ class RankedFeature:
         return self.relevance - self.redundancy
 
 
-def _bin_starts(rows: DataFrame, n_features: int, bins: int) -> list[np.ndarray]:
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """How many rows have each value of each column; the label is the last column."""
+    columns = F.posexplode(F.array_append("features", F.col("label")))
+    values = rows.select(columns.alias("position", "value"), F.lit(1).alias("one"))
+    return stored(metrics.score_counts(values, "value", "one", ["position"]), "value-counts")
+
+
+def _bin_starts(counts: DataFrame, n_features: int, bins: int) -> list[np.ndarray]:
     """The smallest value in each bin of each feature. A value's bin tells how many tenths (or so) of all rows lie below it."""
-    values = rows.select(F.posexplode("features").alias("position", "value"), F.lit(1).alias("one"))
-    counts = stored(metrics.score_counts(values, "value", "one", ["position"]), "value-counts")
     steps = metrics.steps_from_counts(counts, ["position"])
     bin_of = F.floor(bins * F.col("pos_below") / F.col("tot_pos"))
     starts: list[list[float]] = [[] for _ in range(n_features)]
@@ -94,12 +99,15 @@ def mutual_information(df: DataFrame, names: Sequence[str], label: str, bins: in
     columns parsed from text are parsed once for each row.
     """
     values = df.select(F.array(*[col(n).cast("double") for n in names]).alias("features"), col(label).cast("double").alias("label"))
-    missing = lambda v: v.isNull() | F.isnan(v)
-    rows = stored(values, "feature-values").where(~F.exists("features", missing) & ~missing(F.col("label")))
-    classes = np.sort([r["label"] for r in rows.select("label").distinct().collect()])
+    # array_contains gives null for a row that has a null feature, which leaves that row out, too.
+    complete = ~F.array_contains("features", F.lit(float("nan")))
+    rows = stored(values, "feature-values").where(complete & F.col("label").isNotNull() & ~F.isnan("label"))
+    counts = _value_counts(rows)
+    classes = np.sort([r["score"] for r in counts.where(F.col("position") == len(names)).collect()])
     if not len(classes):
         return np.empty((0, 0))
-    entropy, _ = _joint_entropies(rows, _bin_starts(rows, len(names), bins), classes)
+    starts = _bin_starts(counts.where(F.col("position") < len(names)), len(names), bins)
+    entropy, _ = _joint_entropies(rows, starts, classes)
     own = np.diag(entropy)
     return np.maximum(own[:, None] + own[None, :] - entropy, 0.0)
 

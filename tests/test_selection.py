@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from contactml.operators import selection
 from contactml.operators.selection import mutual_information, rank_features
 from contactml.plans import raw_data
 
@@ -88,3 +89,26 @@ def test_values_are_worked_out_once_for_each_row(spark):
     df = spark.range(200).select(number(F.col("id").cast("string")).alias("a"), (F.col("id") % 7).alias("b"), (F.col("id") % 2).alias("y"))
     assert len(rank_features(df, ["a", "b"], "y")) == 2
     assert calls.value == 200
+
+
+def test_stored_values_are_read_twice_and_incomplete_rows_left_out(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def stored(df, purpose, store=selection.stored):
+        found = store(df, purpose)
+        return found.mapInArrow(counted, found.schema) if purpose == "feature-values" else found
+
+    nan = float("nan")
+    whole = [(float(i % 5), -0.0 if i % 2 else 0.0, float(i % 3 == 0)) for i in range(60)]
+    odd = [(None, 1.0, 1.0), (1.0, nan, 0.0), (None, nan, 1.0), (1.0, 1.0, None), (1.0, 1.0, nan), (None, None, None)]
+    schema = "a double, b double, y double"
+    want = mutual_information(spark.createDataFrame(whole, schema), ["a", "b"], "y")
+    monkeypatch.setattr(selection, "stored", stored)
+    got = mutual_information(spark.createDataFrame(whole + odd, schema), ["a", "b"], "y")
+    assert read.value == 2 * len(whole + odd)
+    assert got.shape == want.shape == (3, 3) and abs(got - want).max() < 1e-12
